@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daycarbon.jobs._common import model
 from daycarbon.operators import emissions as E
+from daycarbon.operators.curve_fit import fit_piecewise_curve
 from daycarbon.plans.coefficients import refresh_coefficients as publish_coefficients
 from daycarbon.plans.daily import run_daily_emissions
 from daycarbon.session import new_run_folder
@@ -97,3 +98,8 @@ def backcast_emissions(spark: SparkSession, base_path: str) -> DataFrame:
                          "consumption_mwh", "factor", "emission_kg"))
     emissions.write.mode("overwrite").parquet(f"{run}/emissions")
     return spark.read.parquet(f"{run}/emissions")
+
+
+def fit_demand_curve(spark: SparkSession, base_path: str) -> DataFrame:
+    """Fit the piecewise daily demand curve from metered regional load and observed weather."""
+    return fit_piecewise_curve(model(spark, base_path).curve_samples)

@@ -245,6 +245,26 @@ class Model:
     def daily_load(self) -> DataFrame:
         return L.daily_load_from_hourly(self.hourly_load)
 
+    @cached_property
+    def curve_samples(self) -> DataFrame:
+        """Regional metered daily energy beside the population-weighted regional temperature.
+
+        Only days on which every zone of the feed has a daily total are used.
+        """
+        zones = self.daily_load.filter(F.col("zone_id").isNotNull())
+        n_zones = zones.agg(F.countDistinct("zone_id")).scalar()
+        load = (zones.groupBy("date")
+                .agg(F.sum(F.col("energy_mwh").cast("double")).alias("demand_mwh"),
+                     F.countDistinct("zone_id").alias("n"))
+                .filter(F.col("n") == n_zones).drop("n"))
+        members = I.distinct_members(self.t.zone_membership).select("area_id").distinct()
+        temp = (self.observed_daily.join(members, "area_id")
+                .join(W.population_weights(self.t.population_counts), "area_id")
+                .groupBy("date")
+                .agg(F.try_divide(F.sum(F.col("temperature") * F.col("weight")),
+                                  F.sum("weight").cast("double")).alias("temperature")))
+        return load.join(temp, "date")
+
     # --- method 1 and the seasonal method on zones -----------------------------------------------
 
     def zone_rebalanced(self, weather: DataFrame, margins: tuple[float, float]) -> DataFrame:
