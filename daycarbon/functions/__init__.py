@@ -6,6 +6,8 @@ from daycarbon.functions.columns import (
     heating_degree_days,
     hour_of,
     in_departments,
+    literal_piecewise_curve,
+    literal_polynomial,
     matches_any_zone,
     ntz,
     piecewise_curve,

@@ -107,6 +107,24 @@ def piecewise_curve(t: str | Column, lo: str | Column = "lo", hi: str | Column =
             .when(t > hi, hot.getItem(0) + hot.getItem(1) * t))
 
 
+def literal_polynomial(coefficients: Sequence[float], x: str | Column) -> Column:
+    """sum(c[i] * x^i) with literal coefficients, constant term first, summed left to right."""
+    x = col_or(x)
+    expr = F.lit(0.0)
+    for i, c in enumerate(coefficients):
+        expr = expr + F.lit(float(c)) * F.pow(x, F.lit(float(i)))
+    return expr
+
+
+def literal_piecewise_curve(t: str | Column, lo: float, hi: float, cold: Sequence[float],
+                            middle: Sequence[float], hot: Sequence[float]) -> Column:
+    """piecewise_curve with the coefficients of one curve given as parameters."""
+    t = col_or(t)
+    return (F.when(t < lo, F.lit(float(cold[0])) + F.lit(float(cold[1])) * t)
+            .when(t <= hi, literal_polynomial(middle, t))
+            .when(t > hi, F.lit(float(hot[0])) + F.lit(float(hot[1])) * t))
+
+
 def zone_from_label(label: str | Column,
                     patterns: Iterable[tuple[str, int]] = config.ZONE_LABEL_PATTERNS) -> Column:
     """Zone id of the first pattern contained in the label (case-sensitive), else NULL."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daycarbon import config
-from daycarbon.functions import piecewise_curve, safe_ratio, weekday_number
+from daycarbon.functions import literal_piecewise_curve, piecewise_curve, safe_ratio, weekday_number
 
 DEMAND_COLUMNS = ["date", "area_id", "temperature", "share", "demand_mwh"]
 DECOMPOSED_COLUMNS = ["date", "area_id", "base_mwh", "temperature", "demand_mwh",
@@ -24,16 +24,26 @@ def curve_table(curves: DataFrame) -> DataFrame:
     return F.broadcast(curves.dropDuplicates(["curve_name", "weekday"]))
 
 
+def curve_parameters(curves: DataFrame, curve_name: str):
+    """The coefficients of one curve (NULL weekday) of the fixed-size curve table.
+
+    One row of a code table is read as parameters, so the curve becomes a literal expression
+    evaluated inside generated code, with no join at all.
+    """
+    row = (curves.filter((F.col("curve_name") == curve_name) & F.col("weekday").isNull())
+           .orderBy("lo", "hi").first())
+    if row is None:
+        raise ValueError(f"no demand curve named {curve_name!r} without weekday")
+    return row
+
+
 def estimate_demand(daily: DataFrame, shares: DataFrame, curves: DataFrame,
                     curve_name: str = config.CURVE_RESIDENTIAL) -> DataFrame:
     """Daily demand = f(daily mean temperature) x area share, with one regional curve."""
-    curve = (curve_table(curves)
-             .filter((F.col("curve_name") == curve_name) & F.col("weekday").isNull())
-             .drop("weekday"))
+    c = curve_parameters(curves, curve_name)
+    f = literal_piecewise_curve("temperature", c["lo"], c["hi"], c["cold"], c["middle"], c["hot"])
     return (daily.join(shares.select("area_id", "share"), "area_id")
-            .withColumn("curve_name", F.lit(curve_name))
-            .join(curve, "curve_name")
-            .withColumn("demand_mwh", piecewise_curve("temperature") * F.col("share"))
+            .withColumn("demand_mwh", f * F.col("share"))
             .select(*DEMAND_COLUMNS))
 
 
