@@ -91,7 +91,7 @@ def backcast_emissions(spark: SparkSession, base_path: str) -> DataFrame:
     """Historical back-cast of daily consumption and emissions on all areas; both are written."""
     m = model(spark, base_path)
     run = new_run_folder(spark, "backcast")
-    m.backcast_consumption.write.mode("overwrite").partitionBy("area_id").parquet(f"{run}/consumption")
+    m.backcast_consumption.write.mode("overwrite").parquet(f"{run}/consumption")
     consumption = spark.read.parquet(f"{run}/consumption")
     emissions = (E.compute_emissions(consumption, m.residential_factors)
                  .select("date", "area_id", "pollutant_id", "usage_id", "energy_id",

@@ -89,7 +89,7 @@ def upsert_daily_load(spark: SparkSession, base_path: str) -> DataFrame:
     current.write.mode("overwrite").parquet(f"{run}/current")
     incoming = L.daily_load_from_hourly(L.hourly_load(L.ingest_readings(records)))
     merged = L.upsert_daily_load(spark.read.parquet(f"{run}/current"), incoming)
-    merged.write.mode("overwrite").partitionBy("date").parquet(f"{run}/daily_load")
+    merged.repartition("date").write.mode("overwrite").partitionBy("date").parquet(f"{run}/daily_load")
     return spark.read.parquet(f"{run}/daily_load").select(*L.DAILY_LOAD_COLUMNS)
 
 

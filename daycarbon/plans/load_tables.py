@@ -61,7 +61,9 @@ def upsert_into_readings(spark: SparkSession, target: str, incoming: DataFrame,
         merged = merge_readings(current, incoming)
     else:
         merged = incoming.withColumn("action", F.lit("insert"))
-    merged.write.mode("errorifexists").partitionBy("date").parquet(staging)
+    # One day of readings is bounded (slots x zones), so hashing on the date keeps each day in one
+    # task and writes one file per touched day.
+    merged.repartition("date").write.mode("errorifexists").partitionBy("date").parquet(staging)
     staged = spark.read.parquet(staging)
     assert_unique_key(staged, KEYS, "readings")
     counts = {r["action"]: int(r["n"]) for r in
@@ -99,7 +101,7 @@ def refresh_touched_days(spark: SparkSession, readings_target: str, touched_date
     readings = restrict_to(read_readings(spark, readings_target), touched_dates, "date")
     hourly = L.hourly_load(readings).withColumn("date", F.to_date("hour"))
     staging = f"{staging_root}/{uuid.uuid4().hex}"
-    hourly.write.mode("errorifexists").partitionBy("date").parquet(f"{staging}/hourly")
+    hourly.repartition("date").write.mode("errorifexists").partitionBy("date").parquet(f"{staging}/hourly")
     staged_hourly = spark.read.parquet(f"{staging}/hourly")
     (staged_hourly.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(f"{root}/hourly_load"))
@@ -110,7 +112,7 @@ def refresh_touched_days(spark: SparkSession, readings_target: str, touched_date
         merged = L.upsert_daily_load(current.select(*L.DAILY_LOAD_COLUMNS), incoming)
     else:
         merged = incoming
-    merged.write.mode("errorifexists").partitionBy("date").parquet(f"{staging}/daily")
+    merged.repartition("date").write.mode("errorifexists").partitionBy("date").parquet(f"{staging}/daily")
     staged_daily = spark.read.parquet(f"{staging}/daily")
     assert_unique_key(staged_daily, DAILY_KEYS, "daily load")
     (staged_daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -43,7 +43,8 @@ def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     writer.parquet(path)
     name = table_name or _table_name(path)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet", description=comment)
+    spark.catalog.createTable(name, path=path, source="parquet", schema=spark.read.parquet(path).schema,
+                              description=comment)
     if partition_by:
         spark.catalog.recoverPartitions(name)
     return spark.read.parquet(path)
@@ -62,8 +63,13 @@ def publish_versioned(df: DataFrame, root: str, partition_by: Sequence[str] = ()
     spark = df.sparkSession
     version = f"{root}/versions/{uuid.uuid4().hex}"
     out = df
+    if partition_by:
+        # Range-partitioning on the partition columns (then the sort columns) gives each task a
+        # contiguous slice, so a date is written as a few large files, and a large date is still
+        # split over several tasks.
+        out = out.repartitionByRange(*partition_by, *sort_by)
     if sort_by:
-        out = out.sortWithinPartitions(*sort_by)
+        out = out.sortWithinPartitions(*partition_by, *sort_by)
     writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -97,7 +103,7 @@ def merge_partitions(spark: SparkSession, target: str, merged: DataFrame, partit
     that copy then replaces the touched partitions through a dynamic partition overwrite.
     """
     staging = f"{staging_root}/{uuid.uuid4().hex}"
-    merged.write.mode("errorifexists").partitionBy(partition_col).parquet(staging)
+    merged.repartition(partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(staging)
     staged = spark.read.parquet(staging)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(target))
