@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import datetime
-import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["sector_labels", "usage_labels", "energy_labels", "pollutant_labels", "demand_curves",
@@ -23,68 +22,73 @@ def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
-def _norm(v):
-    if v is None or v is pd.NA or v is pd.NaT:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return v
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        try:
-            return _norm(v.item())
-        except (ValueError, AttributeError):
-            pass
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
-    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
-        return datetime.datetime(v.year, v.month, v.day)
-    if isinstance(v, datetime.datetime):
-        return v.replace(tzinfo=None)
-    if type(v).__name__ == "Decimal":
-        return float(v)
-    return v
-
-
-def _key(row):
-    out = []
-    for v in row:
-        if v is None:
-            out.append((0, ""))
-        elif isinstance(v, float):
-            out.append((1, f"{v:.6g}"))
-        elif isinstance(v, bool):
-            out.append((2, str(v)))
-        else:
-            out.append((3, str(v)))
-    return out
+def spark_result(df) -> pd.DataFrame:
+    return df.toArrow().to_pandas()
+
+
+def _kind(a: pd.Series, b: pd.Series) -> str:
+    def one(s):
+        non_null = s.dropna()
+        if non_null.empty:
+            return "null"
+        if pd.api.types.is_bool_dtype(s) or isinstance(non_null.iloc[0], (bool, np.bool_)):
+            return "other"
+        if pd.api.types.is_numeric_dtype(s) or isinstance(non_null.iloc[0], (int, float, np.number)):
+            return "num"
+        if pd.api.types.is_datetime64_any_dtype(s) or hasattr(non_null.iloc[0], "year"):
+            return "time"
+        return "other"
+    kinds = {one(a), one(b)} - {"null"}
+    return kinds.pop() if len(kinds) == 1 else ("other" if kinds else "other")
+
 
+def _normalise(s: pd.Series, kind: str) -> pd.Series:
+    if kind == "time":
+        return pd.to_datetime(s.astype("object").where(s.notna(), None)).astype("datetime64[us]")
+    if kind == "num":
+        return pd.to_numeric(s.astype("object").where(s.notna(), np.nan), errors="coerce").astype("float64")
+    return s.astype("object").where(s.notna(), None).map(lambda v: None if v is None else str(v))
 
-def _close(a, b, rel=1e-6, abs_tol=1e-6):
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, float) or isinstance(b, float):
-        try:
-            return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
-        except (TypeError, ValueError):
-            return False
-    return a == b
 
+def compare_frames(got: pd.DataFrame, expected: pd.DataFrame, rtol: float = 1e-6, atol: float = 1e-6) -> list[str]:
+    """Differences between two results taken as multisets of rows (empty when they agree)."""
+    cols = list(got.columns)
+    if sorted(cols) != sorted(expected.columns):
+        return [f"columns differ: {cols} vs {list(expected.columns)}"]
+    if len(got) != len(expected):
+        return [f"row count {len(got)} vs expected {len(expected)}"]
+    g, e = got[cols].reset_index(drop=True), expected[cols].reset_index(drop=True)
+    kinds = {c: _kind(g[c], e[c]) for c in cols}
+    g = pd.DataFrame({c: _normalise(g[c], kinds[c]) for c in cols})
+    e = pd.DataFrame({c: _normalise(e[c], kinds[c]) for c in cols})
 
-def compare(spark_rows: list, columns: list[str], expected: pd.DataFrame) -> list[str]:
-    """Return a list of differences (empty when the results agree as multisets)."""
+    def sort_keys(df):
+        keys = {}
+        for c in cols:
+            if kinds[c] == "num":
+                keys[c] = df[c].fillna(-np.inf).astype("float32")
+            elif kinds[c] == "time":
+                keys[c] = df[c].fillna(pd.Timestamp.min)
+            else:
+                keys[c] = df[c].fillna("\u0000")
+        order = [c for c in cols if kinds[c] != "num"] + [c for c in cols if kinds[c] == "num"]
+        return pd.DataFrame(keys).sort_values(order, kind="mergesort").index
+
+    g, e = g.loc[sort_keys(g)].reset_index(drop=True), e.loc[sort_keys(e)].reset_index(drop=True)
+    bad = np.zeros(len(g), dtype=bool)
+    for c in cols:
+        if kinds[c] == "num":
+            a, b = g[c].to_numpy(), e[c].to_numpy()
+            same = np.isclose(a, b, rtol=rtol, atol=atol) | (np.isnan(a) & np.isnan(b))
+        else:
+            same = ((g[c] == e[c]) | (g[c].isna() & e[c].isna())).to_numpy()
+        bad |= ~same
     problems = []
-    if sorted(columns) != sorted(expected.columns):
-        return [f"columns differ: {columns} vs {list(expected.columns)}"]
-    exp_rows = [tuple(_norm(v) for v in r) for r in expected[columns].itertuples(index=False, name=None)]
-    got_rows = [tuple(_norm(r[c]) for c in columns) for r in spark_rows]
-    if len(exp_rows) != len(got_rows):
-        problems.append(f"row count {len(got_rows)} vs expected {len(exp_rows)}")
-    got_sorted = sorted(got_rows, key=_key)
-    exp_sorted = sorted(exp_rows, key=_key)
-    for g, e in zip(got_sorted, exp_sorted):
-        if not all(_close(a, b) for a, b in zip(g, e)):
-            problems.append(f"row differs: got {g} expected {e}")
-            if len(problems) > 5:
-                break
+    for i in np.flatnonzero(bad)[:5]:
+        problems.append(f"row differs: got {tuple(g.iloc[i])} expected {tuple(e.iloc[i])}")
     return problems
+
+
+def compare(df, expected: pd.DataFrame) -> list[str]:
+    """Compare a Spark DataFrame with an expected pandas result."""
+    return compare_frames(spark_result(df), expected)

@@ -32,6 +32,5 @@ def test_every_reference_sql_has_a_job():
 def test_job_matches_reference_sql(spark, data_dir, folder, name):
     location = str(data_dir / folder)
     df = JOBS[name](spark, location)
-    rows = df.collect()
     expected = duckdb_result(location, (SQL_DIR / f"{name}.sql").read_text())
-    assert compare(rows, df.columns, expected) == []
+    assert compare(df, expected) == []
