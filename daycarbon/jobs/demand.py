@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from daycarbon.jobs._common import model
+from daycarbon.operators import demand as D
 from daycarbon.operators import emissions as E
 from daycarbon.operators.curve_fit import fit_piecewise_curve
 from daycarbon.plans.coefficients import refresh_coefficients as publish_coefficients
@@ -91,9 +92,10 @@ def backcast_emissions(spark: SparkSession, base_path: str) -> DataFrame:
     """Historical back-cast of daily consumption and emissions on all areas; both are written."""
     m = model(spark, base_path)
     run = new_run_folder(spark, "backcast")
-    m.backcast_consumption.write.mode("overwrite").parquet(f"{run}/consumption")
-    consumption = spark.read.parquet(f"{run}/consumption")
-    emissions = (E.compute_emissions(consumption, m.residential_factors)
+    m.decomposed_clamped.write.mode("overwrite").parquet(f"{run}/decomposition")
+    decomposed = spark.read.parquet(f"{run}/decomposition")
+    D.allocate_consumption(decomposed, m.allocation_profile).write.mode("overwrite").parquet(f"{run}/consumption")
+    emissions = (E.emissions_from_profile(decomposed, m.allocation_profile, m.residential_factors)
                  .select("date", "area_id", "pollutant_id", "usage_id", "energy_id",
                          "consumption_mwh", "factor", "emission_kg"))
     emissions.write.mode("overwrite").parquet(f"{run}/emissions")

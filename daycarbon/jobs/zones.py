@@ -31,18 +31,13 @@ def seasonal_allocation(spark: SparkSession, base_path: str) -> DataFrame:
     return model(spark, base_path).seasonal_allocation
 
 
-def _publish_zone_run(spark: SparkSession, applied: DataFrame, emissions_of, name: str) -> DataFrame:
-    run = new_run_folder(spark, name)
-    applied.write.mode("overwrite").parquet(f"{run}/consumption")
-    consumption = spark.read.parquet(f"{run}/consumption")
-    emissions_of(consumption).write.mode("overwrite").parquet(f"{run}/emissions")
-    return spark.read.parquet(f"{run}/emissions").select(*ZONE_EMISSION_COLUMNS)
-
-
 def rebalanced_zone_emissions_metered(spark: SparkSession, base_path: str) -> DataFrame:
-    """Live method 1: metered load x rebalanced ratios x zone factors; tables are written."""
+    """Live method 1: metered load x rebalanced ratios x zone factors; both tables are written."""
     m = model(spark, base_path)
-    return _publish_zone_run(spark, m.applied_forecast, m.zone_emissions, "zone_metered")
+    run = new_run_folder(spark, "zone_metered")
+    m.applied_forecast.write.mode("overwrite").parquet(f"{run}/consumption")
+    m.zone_emissions_metered.write.mode("overwrite").parquet(f"{run}/emissions")
+    return spark.read.parquet(f"{run}/emissions").select(*ZONE_EMISSION_COLUMNS)
 
 
 def rebalanced_zone_emissions_history(spark: SparkSession, base_path: str) -> DataFrame:

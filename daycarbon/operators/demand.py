@@ -1,7 +1,8 @@
 """Electricity demand from temperature, its decomposition and its allocation to end uses.
 
 The heavy side is the area-day series; coefficient tables grow only with the number of areas.
-Curves are a fixed-size code table joined by broadcast on an equality key (never a cross join).
+Curves come from a fixed-size code table: a single curve is read as parameters and evaluated as a
+literal expression; per-weekday curves are broadcast and joined on the weekday (never a cross join).
 """
 
 from __future__ import annotations
@@ -136,9 +137,8 @@ def allocation_profile(usage_ratios: DataFrame, fixed: DataFrame, usage_labels:
     return pairs.unionByName(added).join(names, "usage_id", "left")
 
 
-def allocate_consumption(decomposed: DataFrame, profile: DataFrame,
-                         carve_share: float = config.COOLING_SHARE_OF_USAGE_34) -> DataFrame:
-    """Fan each area-day out to usage x energy consumption.
+def consumption_expression(carve_share: float = config.COOLING_SHARE_OF_USAGE_34):
+    """Consumption of one (area-day, usage, energy) row of the allocation.
 
     heating x ratio for usage 0, hot water x ratio for usage 1, cooling for usage 21 (and for the
     added row), the fixed daily value otherwise; then usage 34 loses its cooling share.
@@ -149,8 +149,13 @@ def allocate_consumption(decomposed: DataFrame, profile: DataFrame,
                    .when(u == config.USAGE_HOT_WATER, F.col("hot_water_mwh") * F.col("ratio"))
                    .when(u == config.USAGE_COOLING, F.col("cooling_mwh"))
                    .otherwise(F.col("daily_mwh")))
-    consumption = F.when(u == config.USAGE_SPECIFIC_ELECTRICITY,
-                         consumption * F.lit(1.0 - carve_share)).otherwise(consumption)
+    return F.when(u == config.USAGE_SPECIFIC_ELECTRICITY,
+                  consumption * F.lit(1.0 - carve_share)).otherwise(consumption)
+
+
+def allocate_consumption(decomposed: DataFrame, profile: DataFrame,
+                         carve_share: float = config.COOLING_SHARE_OF_USAGE_34) -> DataFrame:
+    """Fan each area-day out to usage x energy consumption (see consumption_expression)."""
     return (decomposed.join(profile, "area_id")
-            .withColumn("consumption_mwh", consumption)
+            .withColumn("consumption_mwh", consumption_expression(carve_share))
             .select(*CONSUMPTION_COLUMNS))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from daycarbon import config
 from daycarbon.functions import department
+from daycarbon.operators.demand import consumption_expression
 
 EMISSION_COLUMNS = ["date", "area_id", "base_mwh", "temperature", "pollutant_id", "usage_id",
                     "energy_id", "ratio", "consumption_mwh", "factor", "emission_kg"]
@@ -35,6 +36,22 @@ def compute_emissions(consumption: DataFrame, factors: DataFrame,
             .withColumn("emission_kg", F.col("consumption_mwh") * F.col("factor")))
 
 
+def emissions_from_profile(decomposed: DataFrame, profile: DataFrame, factors: DataFrame,
+                           pollutants: Sequence[int] | None = config.REPORTED_POLLUTANTS) -> DataFrame:
+    """Daily emissions straight from the decomposition, fanning out last.
+
+    The allocation profile is joined to the factors per area first (a table that grows with
+    areas, not days); one join on area then emits the final rows. Equal to compute_emissions over
+    allocate_consumption, without shuffling the consumption rows a second time.
+    """
+    f = reported_factors(factors, pollutants).select("area_id", "usage_id", "energy_id", "pollutant_id", "factor")
+    coefficients = profile.join(f, ["area_id", "usage_id", "energy_id"])
+    return (decomposed.join(coefficients, "area_id")
+            .withColumn("consumption_mwh", consumption_expression())
+            .withColumn("emission_kg", F.col("consumption_mwh") * F.col("factor"))
+            .select(*EMISSION_COLUMNS))
+
+
 def export_emissions(emissions: DataFrame, area_versions: DataFrame, usage_labels: DataFrame,
                      energy_labels: DataFrame, pollutant_labels: DataFrame,
                      other_usages: Sequence[int] = config.OTHER_USAGES) -> DataFrame:

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daycarbon.operators import demand as D
+from daycarbon.operators import inventory as I
 from daycarbon.operators.validation import assert_codes_known
 from daycarbon.plans.model import Model
 from daycarbon.sources.sinks import publish_table
@@ -27,24 +29,27 @@ DESCRIPTIONS = {
 }
 
 
-def coefficient_frames(model: Model) -> dict[str, DataFrame]:
-    return {
-        "usage_ratios": model.usage_ratios,
-        "emission_factors": model.emission_factors,
-        "residential_factors": model.residential_factors,
-        "mean_temperature": model.mean_temperature,
-        "consumption_shares": model.consumption_shares,
-        "historical_demand": model.historical_demand,
-        "fixed_daily_consumption": model.fixed_daily,
-    }
-
-
 def refresh_coefficients(model: Model, root: str) -> DataFrame:
-    """Publish the seven coefficient tables under `root`; one row per table with its row count."""
-    spark = model.t.spark
+    """Publish the seven coefficient tables under `root`; one row per table with its row count.
+
+    Tables that depend on others are built from the published ones (the residential factors'
+    cooling rows from the published all-sector factors, the historical demand from the published
+    shares), so no coefficient is computed twice.
+    """
+    t = model.t
     written = {}
-    for name, frame in coefficient_frames(model).items():
+
+    def publish(name: str, frame: DataFrame) -> DataFrame:
         written[name] = publish_table(frame, f"{root}/{name}", comment=DESCRIPTIONS[name])
+        return written[name]
+
+    publish("usage_ratios", model.usage_ratios)
+    factors = publish("emission_factors", model.emission_factors)
+    publish("residential_factors", I.residential_factors(t.inventory, model.latest, t.pollutant_labels, factors))
+    publish("mean_temperature", model.mean_temperature)
+    shares = publish("consumption_shares", model.consumption_shares)
+    publish("historical_demand", D.estimate_demand(model.observed_daily, shares, t.demand_curves))
+    publish("fixed_daily_consumption", model.fixed_daily)
     labels = {"usage_id": model.t.usage_labels, "energy_id": model.t.energy_labels}
     assert_codes_known(written["usage_ratios"], labels, "usage_ratios")
     assert_codes_known(written["fixed_daily_consumption"], labels, "fixed_daily_consumption")

@@ -43,7 +43,7 @@ def run_daily_emissions(tables: Tables, coefficient_root: str, out_root: str) ->
     profile = D.allocation_profile(c["usage_ratios"], c["fixed_daily_consumption"], tables.usage_labels)
     out["consumption"] = _write(D.allocate_consumption(out["decomposition"], profile),
                                 f"{out_root}/consumption")
-    emissions = E.compute_emissions(out["consumption"], c["residential_factors"]).select(*E.EMISSION_COLUMNS)
+    emissions = E.emissions_from_profile(out["decomposition"], profile, c["residential_factors"])
     out["emissions"] = _write(emissions, f"{out_root}/emissions")
     assert_codes_known(out["emissions"], {"usage_id": tables.usage_labels,
                                           "energy_id": tables.energy_labels,

@@ -55,12 +55,16 @@ def upsert_into_readings(spark: SparkSession, target: str, incoming: DataFrame,
     """
     incoming = incoming.select(*STORED_COLUMNS)
     staging = f"{staging_root}/{uuid.uuid4().hex}"
-    if table_exists(spark, target):
-        touched = incoming.select("date").distinct()
-        current = restrict_to(spark.read.parquet(target), touched, "date").select(*STORED_COLUMNS)
-        merged = merge_readings(current, incoming)
-    else:
-        merged = incoming.withColumn("action", F.lit("insert"))
+    if not table_exists(spark, target):
+        # First load: nothing to merge, so the table is written once and checked as written.
+        incoming.repartition("date").write.mode("errorifexists").partitionBy("date").parquet(target)
+        written = spark.read.parquet(target)
+        assert_unique_key(written, KEYS, "readings")
+        n = written.count()
+        return written.withColumn("action", F.lit("insert")), {"insert": n, "update": 0, "keep": 0}
+    touched = incoming.select("date").distinct()
+    current = restrict_to(spark.read.parquet(target), touched, "date").select(*STORED_COLUMNS)
+    merged = merge_readings(current, incoming)
     # One day of readings is bounded (slots x zones), so hashing on the date keeps each day in one
     # task and writes one file per touched day.
     merged.repartition("date").write.mode("errorifexists").partitionBy("date").parquet(staging)

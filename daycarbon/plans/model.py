@@ -190,8 +190,7 @@ class Model:
 
     @cached_property
     def emissions(self) -> DataFrame:
-        return (E.compute_emissions(self.daily_consumption, self.residential_factors)
-                .select(*E.EMISSION_COLUMNS))
+        return E.emissions_from_profile(self.decomposed, self.allocation_profile, self.residential_factors)
 
     @cached_property
     def export(self) -> DataFrame:
@@ -218,7 +217,8 @@ class Model:
 
     @cached_property
     def backcast_emissions(self) -> DataFrame:
-        return (E.compute_emissions(self.backcast_consumption, self.residential_factors)
+        return (E.emissions_from_profile(self.decomposed_clamped, self.allocation_profile,
+                                         self.residential_factors)
                 .select("date", "area_id", "pollutant_id", "usage_id", "energy_id",
                         "consumption_mwh", "factor", "emission_kg"))
 
@@ -284,21 +284,27 @@ class Model:
                 .select("date", "zone_id", "pollutant_id", "usage_id", "energy_id",
                         "consumption_mwh", "factor", "emission_kg"))
 
+    def zone_rebalanced_emissions(self, weather: DataFrame, energy: DataFrame,
+                                  margins: tuple[float, float]) -> DataFrame:
+        ratios = self.zone_mix_ratios.select("zone_id", "usage_id", "energy_id", "ratio")
+        return R.rebalanced_emissions(ratios, weather, self.zone_baselines, energy,
+                                      self.zone_emission_factors, "zone_id", margins)
+
     @cached_property
     def zone_emissions_metered(self) -> DataFrame:
-        return self.zone_emissions(self.applied_forecast)
+        return self.zone_rebalanced_emissions(self.zone_forecast_weather, self.daily_load,
+                                              config.MARGINS_ZONE_METERED)
 
     @cached_property
     def zone_emissions_history(self) -> DataFrame:
-        rebalanced = self.zone_rebalanced(self.zone_observed_weather, config.MARGINS_ZONE_HISTORY)
-        return self.zone_emissions(R.apply_ratios(rebalanced, self.daily_load))
+        return self.zone_rebalanced_emissions(self.zone_observed_weather, self.daily_load,
+                                              config.MARGINS_ZONE_HISTORY)
 
     @cached_property
     def zone_emissions_estimated(self) -> DataFrame:
         weather = W.with_degree_days(self.zone_demand.select("zone_id", "date", "temperature"))
-        rebalanced = self.zone_rebalanced(weather, config.MARGINS_ZONE_ESTIMATED)
         energy = self.zone_demand.select("date", "zone_id", F.col("demand_mwh").alias("energy_mwh"))
-        return self.zone_emissions(R.apply_ratios(rebalanced, energy))
+        return self.zone_rebalanced_emissions(weather, energy, config.MARGINS_ZONE_ESTIMATED)
 
     @cached_property
     def split_metered_load(self) -> DataFrame:
@@ -323,11 +329,7 @@ class Model:
                                    config.CURVE_RESIDENTIAL_TERTIARY)
         ratios = I.mix_ratios(self.t.inventory, self.latest, self.t.usage_labels,
                               self.t.energy_labels, sectors=sectors)
-        rebalanced = R.rebalance_ratios(ratios.select("area_id", "usage_id", "energy_id", "ratio"),
-                                        self.observed_daily, self.area_baselines, "area_id",
-                                        config.MARGINS_AREA_ESTIMATED)
         energy = demand.select("date", "area_id", F.col("demand_mwh").alias("energy_mwh"))
-        applied = R.apply_ratios(rebalanced, energy, key="area_id")
-        return (E.compute_emissions(applied, self.emission_factors)
-                .select("date", "area_id", "pollutant_id", "usage_id", "energy_id",
-                        "consumption_mwh", "factor", "emission_kg"))
+        return R.rebalanced_emissions(ratios.select("area_id", "usage_id", "energy_id", "ratio"),
+                                      self.observed_daily, self.area_baselines, energy,
+                                      self.emission_factors, "area_id", config.MARGINS_AREA_ESTIMATED)

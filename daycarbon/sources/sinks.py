@@ -34,9 +34,11 @@ def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     spark = df.sparkSession
     out = df
     if partition_by:
-        out = out.repartition(*partition_by)
+        # Contiguous ranges per task: few files per partition, and a large partition is still
+        # written by several tasks.
+        out = out.repartitionByRange(*partition_by, *sort_by)
     if sort_by:
-        out = out.sortWithinPartitions(*sort_by)
+        out = out.sortWithinPartitions(*partition_by, *sort_by)
     writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
