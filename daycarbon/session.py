@@ -43,10 +43,10 @@ def shared_folder(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="daycarbon-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    # `spark.checkpoint.dir` cannot be changed on a running session; the context's checkpoint
+    # folder can, and is what the next call reads back.
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="daycarbon-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, name: str) -> str:

@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
                .config("spark.sql.adaptive.enabled", "true")
                .getOrCreate())
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", str(folder))
+        session.sparkContext.setCheckpointDir(str(folder))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
