@@ -74,7 +74,7 @@ def upsert_load_readings(spark: SparkSession, base_path: str) -> DataFrame:
     incoming = LT.batch_readings(records.filter(F.col("fetched_at") >= cutoff))
     touched_rows, _ = LT.upsert_into_readings(spark, target, incoming, staging)
     touched = touched_rows.select("date").distinct()
-    untouched = (spark.read.parquet(target).join(F.broadcast(touched), "date", "left_anti")
+    untouched = (spark.read.parquet(target).join(touched, "date", "left_anti")
                  .withColumn("action", F.lit("keep")))
     cols = ["zone_name", "ts", "load_mw", "action"]
     return touched_rows.select(*cols).unionByName(untouched.select(*cols))

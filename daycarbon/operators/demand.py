@@ -2,7 +2,7 @@
 
 The heavy side is the area-day series; coefficient tables grow only with the number of areas.
 Curves come from a fixed-size code table: a single curve is read as parameters and evaluated as a
-literal expression; per-weekday curves are broadcast and joined on the weekday (never a cross join).
+literal expression; per-weekday curves are joined on the weekday (never a cross join).
 """
 
 from __future__ import annotations
@@ -21,8 +21,12 @@ CONSUMPTION_COLUMNS = ["date", "area_id", "base_mwh", "temperature", "heating_mw
 
 
 def curve_table(curves: DataFrame) -> DataFrame:
-    """One row per (curve_name, weekday) of the fixed-size curve table, ready to broadcast."""
-    return F.broadcast(curves.dropDuplicates(["curve_name", "weekday"]))
+    """One row per (curve_name, weekday) of the curve table.
+
+    No broadcast hint: Spark broadcasts the side when its measured size is under the threshold,
+    and falls back to a shuffled join otherwise.
+    """
+    return curves.dropDuplicates(["curve_name", "weekday"])
 
 
 def curve_parameters(curves: DataFrame, curve_name: str):
@@ -133,7 +137,7 @@ def allocation_profile(usage_ratios: DataFrame, fixed: DataFrame, usage_labels:
                      F.lit(1.0).alias("ratio"),
                      F.lit(None).cast("double").alias("daily_mwh"),
                      F.lit(True).alias("added")))
-    names = F.broadcast(usage_labels.dropDuplicates(["usage_id"]))
+    names = usage_labels.dropDuplicates(["usage_id"])
     return pairs.unionByName(added).join(names, "usage_id", "left")
 
 

@@ -73,9 +73,9 @@ def export_emissions(emissions: DataFrame, area_versions: DataFrame, usage_label
                   .when(F.col("usage_id") == config.USAGE_HOT_WATER, F.lit(config.HOT_WATER_LABEL))
                   .otherwise(F.col("usage_name")))
     return (rows.join(versions, "area_id")
-            .join(F.broadcast(pollutant_labels.dropDuplicates(["pollutant_id"])), "pollutant_id")
-            .join(F.broadcast(energy_labels.dropDuplicates(["energy_id"])), "energy_id")
-            .join(F.broadcast(usage_labels.dropDuplicates(["usage_id"])), "usage_id", "left")
+            .join(pollutant_labels.dropDuplicates(["pollutant_id"]), "pollutant_id")
+            .join(energy_labels.dropDuplicates(["energy_id"]), "energy_id")
+            .join(usage_labels.dropDuplicates(["usage_id"]), "usage_id", "left")
             .withColumn("department", department("area_id"))
             .withColumn("usage_name", usage_name)
             .select(*EXPORT_COLUMNS))

@@ -4,7 +4,8 @@ The inventory is a long fact table (area, year, sector, usage, energy, pollutant
 where pollutant 131 rows hold final energy in MWh and the others hold kg. Every operator here
 filters to the region and the accounting format in use, aggregates first (partial aggregation on
 the map side, so a hot area never reaches one task as raw rows), and only then applies windows or
-joins on the small aggregated result. Code tables are fixed-size and are broadcast.
+joins on the small aggregated result. Code tables carry no broadcast hint: Spark broadcasts them
+when their measured size is under the threshold and shuffles otherwise.
 """
 
 from __future__ import annotations
@@ -57,14 +58,14 @@ def energy_rows(inventory: DataFrame, first_year: int | None, last_year: int | N
 
 
 def code_table(labels: DataFrame, key: str) -> DataFrame:
-    """A code table with one row per code (fixed size, safe to broadcast)."""
-    return F.broadcast(labels.dropDuplicates([key]))
+    """A code table with one row per code."""
+    return labels.dropDuplicates([key])
 
 
 def keep_known_codes(df: DataFrame, **labels: DataFrame) -> DataFrame:
     """Drop rows whose code is missing from its label table, e.g. usage_id=usage_labels."""
     for key, table in labels.items():
-        df = df.join(F.broadcast(table.select(key).distinct()), key, "left_semi")
+        df = df.join(table.select(key).distinct(), key, "left_semi")
     return df
 
 

@@ -29,8 +29,8 @@ def compare_annual_consumption(consumption: DataFrame, carved: DataFrame, usage_
     keys = ["area_id", "year", "usage_id", "energy_id"]
     model = consumption.withColumn("year", F.year("date"))
     cmp = compare_annual(model, carved, keys, "consumption_mwh", "consumption_mwh")
-    return (cmp.join(F.broadcast(usage_labels.dropDuplicates(["usage_id"])), "usage_id", "left")
-            .join(F.broadcast(energy_labels.dropDuplicates(["energy_id"])), "energy_id", "left")
+    return (cmp.join(usage_labels.dropDuplicates(["usage_id"]), "usage_id", "left")
+            .join(energy_labels.dropDuplicates(["energy_id"]), "energy_id", "left")
             .select("area_id", "year", "usage_id", "usage_name", "energy_id", "energy_name",
                     "model_total", "inventory_total", "ratio"))
 
@@ -139,7 +139,7 @@ def check_foreign_keys(df: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     for c, table in dims.items():
         part = table.select(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("code"))
         known = part if known is None else known.unionByName(part)
-    return counts.join(F.broadcast(known.distinct()), ["column_name", "code"], "left_anti")
+    return counts.join(known.distinct(), ["column_name", "code"], "left_anti")
 
 
 def check_primary_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -15,7 +15,6 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def _table_name(path: str) -> str:
@@ -116,5 +115,9 @@ def touched_values(df: DataFrame, column: str) -> DataFrame:
 
 
 def restrict_to(df: DataFrame, touched: DataFrame, column: str) -> DataFrame:
-    """Rows of `df` in the touched partitions; the list of partitions is small and broadcast."""
-    return df.join(F.broadcast(touched), column, "left_semi")
+    """Rows of `df` in the touched partitions.
+
+    The list of partitions is usually small, and Spark broadcasts it when its measured size is
+    under the threshold; a batch touching very many partitions falls back to a shuffled join.
+    """
+    return df.join(touched, column, "left_semi")

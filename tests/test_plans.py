@@ -25,3 +25,10 @@ def test_flagship_plan_has_no_python_udf_and_no_cartesian_product(spark, data_di
     plan = plan_text(df)
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+def test_small_code_tables_are_broadcast_by_measured_size_without_hints(spark, data_dir):
+    # The label joins carry no hint; Spark's size threshold alone picks the broadcast here.
+    df = demand.export_emissions(spark, str(data_dir / "sf0.001"))
+    assert "BroadcastHashJoin" in plan_text(df)
+    assert "strategy=broadcast" not in df._jdf.queryExecution().analyzed().toString()
