@@ -35,6 +35,12 @@ def rebalanced_zone_emissions_metered(spark: SparkSession, base_path: str) -> Da
     """Live method 1: metered load x rebalanced ratios x zone factors; both tables are written."""
     m = model(spark, base_path)
     run = new_run_folder(spark, "zone_metered")
+    # The daily zone load (rolled up from every fetched record) and the zone weather feed both
+    # written tables; store each once so the raw records and forecasts are read a single time.
+    m.daily_load.write.mode("overwrite").parquet(f"{run}/daily_load")
+    m.daily_load = spark.read.parquet(f"{run}/daily_load")
+    m.zone_forecast_weather.write.mode("overwrite").parquet(f"{run}/zone_weather")
+    m.zone_forecast_weather = spark.read.parquet(f"{run}/zone_weather")
     m.applied_forecast.write.mode("overwrite").parquet(f"{run}/consumption")
     m.zone_emissions_metered.write.mode("overwrite").parquet(f"{run}/emissions")
     return spark.read.parquet(f"{run}/emissions").select(*ZONE_EMISSION_COLUMNS)
