@@ -87,11 +87,14 @@ def refresh_daily_load(readings: DataFrame, root: str) -> DataFrame:
     """Rebuild the hourly and daily load tables whole from the readings; returns the daily one."""
     spark = readings.sparkSession
     hourly = L.hourly_load(readings)
-    (hourly.repartition("zone_name").sortWithinPartitions("zone_name", "hour")
+    # Range partitioning on (zone, time) keeps each file one zone's sorted stretch while a zone
+    # with a long history is still split over many tasks (the feed has only a few zones, so
+    # hashing on the zone alone would cap the write at one task per zone).
+    (hourly.repartitionByRange("zone_name", "hour").sortWithinPartitions("zone_name", "hour")
      .write.mode("overwrite").parquet(f"{root}/hourly_load"))
     daily = L.daily_load_from_hourly(spark.read.parquet(f"{root}/hourly_load"))
     assert_unique_key(daily, DAILY_KEYS, "daily load")
-    (daily.repartition("zone_name").sortWithinPartitions("zone_name", "date")
+    (daily.repartitionByRange("zone_name", "date").sortWithinPartitions("zone_name", "date")
      .write.mode("overwrite").parquet(f"{root}/daily_load"))
     return spark.read.parquet(f"{root}/daily_load").select(*L.DAILY_LOAD_COLUMNS)
 
