@@ -71,6 +71,36 @@ def daily_observed_weather(observed: DataFrame,
     return with_degree_days(daily.withColumn("weekday", weekday_name("date"))).select(*DAILY_COLUMNS)
 
 
+def daily_reading_sums(observed: DataFrame,
+                       departments: Sequence[int] = config.REGION_DEPARTMENTS) -> DataFrame:
+    """Per area and day: sum and count of the non-NULL raw temperatures.
+
+    One pass over the raw readings from which both the daily mean (`daily_weather_from_sums`) and
+    the long-run mean of raw readings (`mean_temperature_from_sums`) follow exactly, since both
+    are ratios of these sums. Every area-day with a reading has a row, even if all are NULL.
+    """
+    return (observed.filter(in_departments("area_id", departments))
+            .groupBy("area_id", F.to_date("ts").alias("date"))
+            .agg(F.sum("temperature").alias("temperature_sum"),
+                 F.count("temperature").alias("temperature_n")))
+
+
+def daily_weather_from_sums(sums: DataFrame) -> DataFrame:
+    """`daily_observed_weather` from the area-day sums of `daily_reading_sums`."""
+    daily = sums.select("area_id", "date",
+                        F.try_divide(F.col("temperature_sum"),
+                                     F.col("temperature_n").cast("double")).alias("temperature"))
+    return with_degree_days(daily.withColumn("weekday", weekday_name("date"))).select(*DAILY_COLUMNS)
+
+
+def mean_temperature_from_sums(sums: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """`mean_temperature` from the area-day sums: each raw reading still weighs one."""
+    return (sums.filter(F.col("date").between(date(first_year, 1, 1), date(last_year, 12, 31)))
+            .groupBy("area_id")
+            .agg(F.try_divide(F.sum("temperature_sum"),
+                              F.sum("temperature_n").cast("double")).alias("temperature_mean")))
+
+
 def merge_weather(observed_daily: DataFrame, forecast_daily: DataFrame,
                   departments: Sequence[int] = config.REGION_DEPARTMENTS) -> DataFrame:
     """Distinct union of two daily series of the region; a day in both with other values repeats."""
@@ -101,6 +131,11 @@ def mean_temperature_as_of(observed: DataFrame, as_of: date, n_years: int = 3) -
     return mean_temperature(observed, as_of.year - n_years, as_of.year - 1)
 
 
+def mean_temperature_from_sums_as_of(sums: DataFrame, as_of: date, n_years: int = 3) -> DataFrame:
+    """`mean_temperature_as_of` from the area-day sums of `daily_reading_sums`."""
+    return mean_temperature_from_sums(sums, as_of.year - n_years, as_of.year - 1)
+
+
 def population_weights(population: DataFrame, version: int = config.POPULATION_VERSION) -> DataFrame:
     """Population per area of one census version at the greatest year of the whole table.
 

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from daycarbon.operators import demand as D
 from daycarbon.operators import inventory as I
+from daycarbon.operators import weather as W
 from daycarbon.operators.validation import assert_codes_known
 from daycarbon.plans.model import Model
+from daycarbon.session import new_run_folder
 from daycarbon.sources.sinks import publish_table
 
 COEFFICIENT_TABLES = ("usage_ratios", "emission_factors", "residential_factors", "mean_temperature",
@@ -34,7 +36,8 @@ def refresh_coefficients(model: Model, root: str) -> DataFrame:
 
     Tables that depend on others are built from the published ones (the residential factors'
     cooling rows from the published all-sector factors, the historical demand from the published
-    shares), so no coefficient is computed twice.
+    shares), so no coefficient is computed twice, and the raw station readings are scanned once
+    for both weather tables.
     """
     t = model.t
     written = {}
@@ -46,9 +49,15 @@ def refresh_coefficients(model: Model, root: str) -> DataFrame:
     publish("usage_ratios", model.usage_ratios)
     factors = publish("emission_factors", model.emission_factors)
     publish("residential_factors", I.residential_factors(t.inventory, model.latest, t.pollutant_labels, factors))
-    publish("mean_temperature", model.mean_temperature)
+    # The raw station readings are the largest input: they are reduced once to area-day sums,
+    # stored, and both weather coefficients are built from the stored sums.
+    sums_path = f"{new_run_folder(t.spark, 'coefficient_inputs')}/daily_reading_sums"
+    W.daily_reading_sums(t.station_readings).write.mode("overwrite").parquet(sums_path)
+    sums = t.spark.read.parquet(sums_path)
+    publish("mean_temperature", W.mean_temperature_from_sums_as_of(sums, model.dates.as_of))
     shares = publish("consumption_shares", model.consumption_shares)
-    publish("historical_demand", D.estimate_demand(model.observed_daily, shares, t.demand_curves))
+    publish("historical_demand", D.estimate_demand(W.daily_weather_from_sums(sums), shares,
+                                                   t.demand_curves))
     publish("fixed_daily_consumption", model.fixed_daily)
     labels = {"usage_id": model.t.usage_labels, "energy_id": model.t.energy_labels}
     assert_codes_known(written["usage_ratios"], labels, "usage_ratios")
