@@ -2,7 +2,7 @@
 
 Plain Parquet has no transactions, so:
 - `publish_table` replaces a table whole with sorted, described contents;
-- `publish_versioned` writes each run to its own folder and then moves a small pointer, so
+- `publish_versioned` writes each run to its own folder and then appends a small pointer, so
   readers keep the previous version if a run fails half-way;
 - `merge_partitions` rewrites only the partitions a batch touches, staging the merged rows apart
   from the files being read before replacing them.
@@ -11,10 +11,14 @@ Plain Parquet has no transactions, so:
 from __future__ import annotations
 
 import re
+import time
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+POINTER_SCHEMA = "version string, published_at bigint"
 
 
 def _table_name(path: str) -> str:
@@ -74,14 +78,17 @@ def publish_versioned(df: DataFrame, root: str, partition_by: Sequence[str] = ()
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(version)
-    spark.createDataFrame([(version,)], "version string").coalesce(1) \
-        .write.mode("overwrite").json(f"{root}/current")
+    # The pointer is appended as a new file, never overwritten: the previous pointer stays in
+    # place until the new one is committed, so there is no moment without a readable version.
+    spark.createDataFrame([(version, time.time_ns())], POINTER_SCHEMA).coalesce(1) \
+        .write.mode("append").json(f"{root}/current")
     return version
 
 
 def read_versioned(spark: SparkSession, root: str) -> DataFrame:
-    """The current version of a table written by `publish_versioned`."""
-    version = spark.read.json(f"{root}/current").first()["version"]
+    """The newest published version of a table written by `publish_versioned`."""
+    pointers = spark.read.schema(POINTER_SCHEMA).json(f"{root}/current")
+    version = pointers.orderBy(F.col("published_at").desc(), F.col("version").desc()).first()["version"]
     return spark.read.parquet(version)
 
 

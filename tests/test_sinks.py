@@ -68,3 +68,13 @@ def test_json_pages_fail_fast_on_a_bad_page(spark, tmp_path):
     (pages / "p2.json").write_text('{"results": [{"fetched_at": "2024-01-01T1\n')
     with pytest.raises(Exception):
         read_load_pages(spark, str(pages)).collect()
+
+
+def test_newest_version_wins_and_older_pointers_remain(spark, tmp_path):
+    root = str(tmp_path / "versions")
+    first = publish_versioned(spark.createDataFrame([(1,)], "a int"), root)
+    second = publish_versioned(spark.createDataFrame([(2,)], "a int"), root)
+    assert first != second
+    assert [r["a"] for r in read_versioned(spark, root).collect()] == [2]
+    pointers = {r["version"] for r in spark.read.json(f"{root}/current").collect()}
+    assert pointers == {first, second}
