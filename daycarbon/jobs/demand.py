@@ -103,5 +103,13 @@ def backcast_emissions(spark: SparkSession, base_path: str) -> DataFrame:
 
 
 def fit_demand_curve(spark: SparkSession, base_path: str) -> DataFrame:
-    """Fit the piecewise daily demand curve from metered regional load and observed weather."""
-    return fit_piecewise_curve(model(spark, base_path).curve_samples)
+    """Fit the piecewise daily demand curve from metered regional load and observed weather.
+
+    The daily zone load is stored once: the samples read it twice (to count the zones of the feed
+    and to sum the regional energy), and each read would otherwise roll up every fetched record.
+    """
+    m = model(spark, base_path)
+    path = f"{new_run_folder(spark, 'curve_fit')}/daily_load"
+    m.daily_load.write.mode("overwrite").parquet(path)
+    m.daily_load = spark.read.parquet(path)
+    return fit_piecewise_curve(m.curve_samples)
