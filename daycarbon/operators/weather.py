@@ -94,11 +94,18 @@ def daily_weather_from_sums(sums: DataFrame) -> DataFrame:
 
 
 def mean_temperature_from_sums(sums: DataFrame, first_year: int, last_year: int) -> DataFrame:
-    """`mean_temperature` from the area-day sums: each raw reading still weighs one."""
-    return (sums.filter(F.col("date").between(date(first_year, 1, 1), date(last_year, 12, 31)))
-            .groupBy("area_id")
-            .agg(F.try_divide(F.sum("temperature_sum"),
-                              F.sum("temperature_n").cast("double")).alias("temperature_mean")))
+    """`mean_temperature` from the area-day sums: each raw reading still weighs one.
+
+    The year range is applied inside the aggregation rather than as a filter, so the sums below
+    stay the same sub-plan as the daily weather's and a plan using both shuffles them once.
+    """
+    in_range = F.col("date").between(date(first_year, 1, 1), date(last_year, 12, 31))
+    return (sums.groupBy("area_id")
+            .agg(F.sum(F.when(in_range, F.col("temperature_sum"))).alias("s"),
+                 F.sum(F.when(in_range, F.col("temperature_n"))).alias("n"),
+                 F.count_if(in_range).alias("days"))
+            .filter(F.col("days") > 0)
+            .select("area_id", F.try_divide(F.col("s"), F.col("n").cast("double")).alias("temperature_mean")))
 
 
 def merge_weather(observed_daily: DataFrame, forecast_daily: DataFrame,

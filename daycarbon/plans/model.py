@@ -96,9 +96,15 @@ class Model:
     def forecast_daily(self) -> DataFrame:
         return W.daily_forecast_weather(self.t.forecast_readings)
 
+    @cached_property
+    def reading_sums(self) -> DataFrame:
+        """Area-day sums of raw readings: the daily weather and the long-run means of the model's
+        plans are all ratios of these, so one shuffle of the raw readings feeds them."""
+        return W.daily_reading_sums(self.t.station_readings)
+
     @cached_property
     def observed_daily(self) -> DataFrame:
-        return W.daily_observed_weather(self.t.station_readings)
+        return W.daily_weather_from_sums(self.reading_sums)
 
     @cached_property
     def merged_weather(self) -> DataFrame:
@@ -106,8 +112,14 @@ class Model:
 
     @cached_property
     def mean_temperature(self) -> DataFrame:
+        # Standalone form: its time range reaches the Parquet scan.
         return W.mean_temperature_as_of(self.t.station_readings, self.dates.as_of)
 
+    @cached_property
+    def mean_temperature_shared(self) -> DataFrame:
+        # Form for plans that also need the daily weather: built from the shared sums.
+        return W.mean_temperature_from_sums_as_of(self.reading_sums, self.dates.as_of)
+
     @cached_property
     def zone_observed_weather(self) -> DataFrame:
         return W.zone_weather(self.observed_daily, self.t.zone_membership, self.t.population_counts)
@@ -173,7 +185,7 @@ class Model:
 
     @cached_property
     def hot_water_demand(self) -> DataFrame:
-        return D.hot_water_demand(self.estimate_demand, self.fixed_daily, self.mean_temperature)
+        return D.hot_water_demand(self.estimate_demand, self.fixed_daily, self.mean_temperature_shared)
 
     @cached_property
     def decomposed(self) -> DataFrame:
