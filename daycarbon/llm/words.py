@@ -56,13 +56,16 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
 
 
 class Words:
-    """The words of a batch of texts. Texts keep their order; `bounds` delimits each one's words."""
+    """The words of a batch of texts. Texts keep their order; `bounds` delimits each one's words.
 
-    def __init__(self, texts: pa.Array, lower: bool = False):
+    `breaks` marks the byte values that end a word; with line feeds alone, lines take the words' place.
+    """
+
+    def __init__(self, texts: pa.Array, lower: bool = False, breaks: np.ndarray = SPACE):
         data, offsets = flat(texts)
         self.data = LOWER[data] if lower else data
         self.offsets = offsets
-        self.inside = ~SPACE[data]
+        self.inside = ~breaks[data]
         opens = np.zeros(len(data) + 1, bool)
         opens[offsets] = True
         opens[1:] |= ~self.inside
@@ -94,6 +97,17 @@ class Words:
         return mix(np.add.reduceat(BYTE_VALUE[self.data[self.inside]] * powers[place], first))
 
 
+def distinct(values: np.ndarray, text_of: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct values of each text, and where each text's begin. `text_of` is ascending."""
+    values = values.copy()
+    starts = np.searchsorted(text_of, np.arange(texts + 1))
+    for a, b in zip(starts[:-1], starts[1:]):
+        values[a:b].sort()
+    fresh = np.ones(len(values), bool)
+    fresh[1:] = (values[1:] != values[:-1]) | (text_of[1:] != text_of[:-1])
+    return values[fresh], np.searchsorted(text_of[fresh], np.arange(texts + 1))
+
+
 def shingles(words: Words, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Each text's set of distinct hashed `size`-word shingles, sorted, and where each set begins.
 
@@ -107,10 +121,4 @@ def shingles(words: Words, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
     for k in range(size):
         value = value * STEP + np.where(left > k, padded[k:k + n], np.uint64(k + 1))
     whole = (left >= size) | (np.arange(n) == np.repeat(bounds[:-1], counts))
-    value, text = mix(value)[whole], words.text_of[whole]
-    starts = np.searchsorted(text, np.arange(len(counts) + 1))
-    for a, b in zip(starts[:-1], starts[1:]):
-        value[a:b].sort()
-    fresh = np.ones(len(value), bool)
-    fresh[1:] = (value[1:] != value[:-1]) | (text[1:] != text[:-1])
-    return value[fresh], np.searchsorted(text[fresh], np.arange(len(counts) + 1))
+    return distinct(mix(value)[whole], words.text_of[whole], len(counts))
