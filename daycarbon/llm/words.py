@@ -76,6 +76,12 @@ class Words:
         self.ends = np.flatnonzero(self.inside & closes[1:]) + 1
         self.bounds = np.searchsorted(self.starts, offsets)
 
+    def cut(self, places: np.ndarray) -> None:
+        """Begin a new word at each of `places`, which lie inside words; before any hash is taken."""
+        self.starts = np.sort(np.concatenate([self.starts, places]))
+        self.ends = np.sort(np.concatenate([self.ends, places]))
+        self.bounds = np.searchsorted(self.starts, self.offsets)
+
     @property
     def counts(self) -> np.ndarray:
         return np.diff(self.bounds)
