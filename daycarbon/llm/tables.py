@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from daycarbon.session import new_run_folder, shared_folder
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write `df` once to the cluster's shared folder and read it back.
 
     Later steps then start from files that survive a lost executor, and nothing before them is
     computed twice.
     """
     path = new_run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -136,16 +136,34 @@ def tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
+def binary_rows(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """Runs of `values` as one binary value each, little-endian."""
+    return pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [
+        None, pa.py_buffer(np.ascontiguousarray(starts * values.itemsize, np.int64)),
+        pa.py_buffer(np.ascontiguousarray(values))]).cast(pa.binary())
+
+
+def binary_values(rows: pa.Array, kind: str = "<u2") -> tuple[np.ndarray, np.ndarray]:
+    """The reverse of `binary_rows`: all values in a row, and where each run begins."""
+    rows = rows.cast(pa.large_binary())
+    if not len(rows):
+        return np.zeros(0, kind), np.zeros(1, np.int64)
+    _, starts, data = rows.buffers()
+    starts = np.frombuffer(starts, np.int64)[rows.offset:rows.offset + len(rows) + 1]
+    data = np.frombuffer(data, np.uint8)[starts[0]:starts[-1]] if data else np.zeros(0, np.uint8)
+    return data.view(kind), (starts - starts[0]) // np.dtype(kind).itemsize
+
+
 def token_batches(path: str, end: int):
-    """A function for `mapInArrow` that replaces the column `text` by `tokens`, as 32-bit little-endian ids,
-    and `n_tokens`. A NULL or empty text has only the end mark."""
+    """A function for `mapInArrow` that replaces the column `text` by `tokens`.
+
+    The vocabularies have under 65,536 entries, so an id takes two bytes. A NULL or empty text has only the
+    end mark.
+    """
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, limit=SLICE_BYTES):
             ids, starts = tokenizer(path).encode(batch.column("text"), end)
-            tokens = pa.Array.from_buffers(pa.large_binary(), batch.num_rows,
-                                           [None, pa.py_buffer(starts * 4), pa.py_buffer(ids.astype("<u4"))])
             others = [n for n in batch.schema.names if n != "text"]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(n) for n in others), tokens.cast(pa.binary()), pa.array(np.diff(starts))],
-                [*others, "tokens", "n_tokens"])
+                [*(batch.column(n) for n in others), binary_rows(ids.astype("<u2"), starts)], [*others, "tokens"])
     return tokenize
