@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daycarbon.llm.statistics import keyed_rows
 from daycarbon.llm.tables import read, stored
 
 #: Weights of the sources in the order of their names, repeating; a NULL source comes last.
@@ -107,12 +108,28 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS) -> DataFrame:
 
 
 def _sized(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").alias("id"), "source", F.xxhash64("text").alias("text_key"),
-                       F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"))
+    return stored(docs.select(
+        F.col("doc_id").alias("id"), "source", F.xxhash64("text").alias("text_key"),
+        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")), "document-sizes")
+
+
+def repeat_documents(docs: DataFrame, weights=WEIGHTS) -> DataFrame:
+    """The mix itself: rows of `docs` (doc_id, text, source, ...), each as often as it is taken.
+
+    Documents are told apart by id, text and source. Rows equal in all three have the same number of copies
+    each, so what one of them gets holds for all.
+    """
+    copies = mix_sources(_sized(docs), weights).groupBy("id", "text_key", "source") \
+        .agg(F.max("copies").alias("copies")).where("copies > 0") \
+        .select(F.col("id").alias("mix_id"), "text_key", F.col("source").alias("mix_source"), "copies")
+    return keyed_rows(docs).join(copies, F.col("doc_id").eqNullSafe(F.col("mix_id"))
+                                 & (F.col("row_key") == F.col("text_key"))
+                                 & F.col("row.source").eqNullSafe(F.col("mix_source"))) \
+        .select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def document_mix(spark, folder: str) -> DataFrame:
     """Words that a mix of all `documents` by source weight takes from each."""
-    return mix_sources(stored(_sized(read(spark, folder, "documents")), "document-sizes")) \
+    return mix_sources(_sized(read(spark, folder, "documents"))) \
         .select(F.col("id").alias("doc_id"), "size", "source_size", "target",
                 (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")

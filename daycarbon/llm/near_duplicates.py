@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daycarbon.llm.components import connected_components
+from daycarbon.llm.statistics import keyed_rows
 from daycarbon.llm.tables import read, stored
 from daycarbon.llm.words import Words, mix, shingles, slices
 
@@ -173,10 +174,9 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     kept = near_duplicate_groups(docs, percent).where("id <=> component_id") \
         .groupBy("component_id", F.when(F.col("n_shingles") == 0, F.col("text_key")).alias("empty")) \
         .agg(F.min("text_key").alias("kept_key")).select(F.col("component_id").alias("kept_id"), "kept_key")
-    key = F.xxhash64("text")
-    row = F.struct(*docs.columns)
-    return docs.join(kept, docs.doc_id.eqNullSafe(F.col("kept_id")) & (key == F.col("kept_key"))) \
-        .groupBy("kept_id", "kept_key").agg(F.first(row).alias("row")).select("row.*")
+    return keyed_rows(docs).join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id"))
+                                 & (F.col("row_key") == F.col("kept_key"))) \
+        .groupBy("kept_id", "kept_key").agg(F.first("row").alias("row")).select("row.*")
 
 
 def document_near_duplicates(spark, folder: str) -> DataFrame:

@@ -102,6 +102,12 @@ def shares() -> dict[str, Column]:
 
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """Rows of `docs` named by (id, text_key) in `kept`, with all their columns."""
-    names = kept.select(F.col("id").alias("kept_id"), F.col("text_key").alias("kept_key")).distinct()
-    return docs.join(names, docs["doc_id"].eqNullSafe(F.col("kept_id"))
-                     & (F.xxhash64(docs["text"]) == F.col("kept_key")), "left_semi")
+    names = kept.select("id", "text_key").distinct()
+    return keyed_rows(docs).join(names, F.col("doc_id").eqNullSafe(F.col("id"))
+                                 & (F.col("row_key") == F.col("text_key")), "left_semi").select("row.*")
+
+
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """Each row whole in `row`, so that no column of it can clash with others, and what tells it apart."""
+    return docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), docs["doc_id"].alias("doc_id"),
+                       F.xxhash64(docs["text"]).alias("row_key"))
