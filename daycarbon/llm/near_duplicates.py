@@ -9,13 +9,17 @@ the full shingle sets.
 
 Where many texts meet under one key, their pairs are not written out. Equal sets are one class from
 the start. Each class is first compared with the smallest class under each of its keys, and the
-confirmed links join classes into groups. Only pairs that still lie in different groups are then
-compared one by one, so every group is the one that all links together give.
+confirmed links join classes into groups. Pairs that still lie in different groups are then compared by
+signatures long enough to tell nearly all of them apart, and the rest on their full sets, so every group is
+the one that all links together give.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +39,10 @@ SYMBOL_BITS = 16
 #: and a pair beyond this bound has a chance of about one in a million.
 SKETCH_DISTANCE = 19
 
+#: One-bit symbols of the long signatures, and how far beyond the mean distance of a pair at the wanted
+#: similarity two of them may differ, in standard deviations.
+LONG_BITS, LONG_MARGIN = 2048, 4.5
+
 _seeds = np.random.default_rng(7).integers(1, 2**63, (2, CHUNKS * CHUNK_SYMBOLS + 64), dtype=np.uint64)
 FACTORS, SHIFTS = _seeds[0] | np.uint64(1), _seeds[1]
 
@@ -73,6 +81,21 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [n for n in batch.schema.names if n != "text"] + ["n_shingles", "class", "sketch", "keys"])
 
 
+def _sign_long(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """`LONG_BITS` one-bit symbols of each text, which has a word at least."""
+    seeds = np.random.default_rng(8).integers(1, 2**63, (2, LONG_BITS), dtype=np.uint64)
+    for batch in slices(batches):
+        values, starts = shingles(Words(batch.column("text"), lower=True), SHINGLE_WORDS)
+        words = np.zeros((batch.num_rows, LONG_BITS // 64), np.uint64)
+        for k in range(LONG_BITS):
+            least = np.minimum.reduceat(values * (seeds[0, k] | np.uint64(1)) + seeds[1, k], starts[:-1])
+            words[:, k // 64] |= (mix(least) & np.uint64(1)) << np.uint64(k % 64)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("class"), pa.ListArray.from_arrays(
+                np.arange(len(words) + 1, dtype=np.int32) * words.shape[1], words.reshape(-1).view(np.int64))],
+            ["class", "bits"])
+
+
 def _compare(percent: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Keep the pairs whose full sets are similar enough."""
@@ -146,11 +169,18 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc
                                            F.count("*").alias("groups")) \
         .where("groups > 1").select("key", F.col("top.component").alias("top"))
     open_keys = stored(placed.join(largest, "key"), "near-duplicate-open-keys")
+    signatures = stored(texts.join(open_keys.select("class").distinct(), "class").select("class", "text")
+                        .mapInArrow(_sign_long, "class bigint, bits array<bigint>"), "near-duplicate-long-signatures")
+    open_keys = open_keys.join(signatures, "class")
+    chance = (1 - percent / 100) / 2
+    limit = LONG_BITS * chance + LONG_MARGIN * math.sqrt(LONG_BITS * chance * (1 - chance))
+    apart = reduce(add, (F.bit_count(F.col("bits")[k].bitwiseXOR(F.col("to_bits")[k])) for k in range(LONG_BITS // 64)))
     others = open_keys.where("component <> top").select(
         "key", F.col("class").alias("to"), F.col("sketch").alias("to_sketch"),
-        F.col("n_shingles").alias("to_size"), F.col("component").alias("to_component"))
+        F.col("n_shingles").alias("to_size"), F.col("component").alias("to_component"),
+        F.col("bits").alias("to_bits"))
     rest = open_keys.join(others, (open_keys.key == others.key)
-                          & (F.col("component") != F.col("to_component")) & near) \
+                          & (F.col("component") != F.col("to_component")) & near & (apart <= limit)) \
         .select(F.least("class", "to").alias("a"), F.greatest("class", "to").alias("b")).distinct() \
         .join(first, ["a", "b"], "left_anti")
     more = stored(_confirmed(rest, texts, percent), "near-duplicate-links")
