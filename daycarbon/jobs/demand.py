@@ -70,6 +70,11 @@ def export_emissions(spark: SparkSession, base_path: str) -> DataFrame:
     return model(spark, base_path).export
 
 
+def department_daily_emissions(spark: SparkSession, base_path: str) -> DataFrame:
+    """Daily emissions per department and pollutant, for the publication dashboard."""
+    return E.department_totals(model(spark, base_path).export)
+
+
 def area_dictionary(spark: SparkSession, base_path: str) -> DataFrame:
     """Departments, groupings and areas of the export."""
     return E.area_dictionary(model(spark, base_path).export)

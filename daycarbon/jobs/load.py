@@ -11,6 +11,7 @@ from daycarbon.functions import ntz
 from daycarbon.operators import load as L
 from daycarbon.plans import load_tables as LT
 from daycarbon.session import new_run_folder
+from daycarbon.sources.pages import feed_readings, split_feed_pages
 from daycarbon.sources.pages import read_load_pages as read_pages
 from daycarbon.sources.tables import Tables
 
@@ -98,6 +99,15 @@ def read_load_pages(spark: SparkSession, base_path: str) -> DataFrame:
     return read_pages(spark, f"{base_path.rstrip('/')}/load_records.parquet", fmt="parquet")
 
 
+def load_feed_pages(spark: SparkSession, base_path: str) -> DataFrame:
+    """Build the readings table from landed feed pages; unreadable pages are stored apart by page_id."""
+    run = new_run_folder(spark, "feed_pages")
+    readable, unreadable = split_feed_pages(Tables(spark, base_path).load_pages)
+    unreadable.select("page_id", "fetched_at").distinct().write.parquet(f"{run}/unreadable_pages")
+    LT.upsert_into_readings(spark, f"{run}/readings", feed_readings(readable), f"{run}/staging")
+    return LT.read_readings(spark, f"{run}/readings")
+
+
 def refresh_daily_load(spark: SparkSession, base_path: str) -> DataFrame:
     """Rebuild and publish the hourly and daily zone load tables from the readings."""
     run = new_run_folder(spark, "load_tables")

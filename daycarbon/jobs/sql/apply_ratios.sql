@@ -64,7 +64,7 @@ rebal2 AS (
 ),
 rebal AS (
   SELECT q.date, q.zone_id, q.usage_id, q.energy_id, q.ratio, q.temperature,
-    CASE WHEN q.usage_id IN (0, 21) THEN q.r1 ELSE q.ratio - (q.ratio / NULLIF(q.o, 0)) * d.delta END AS corrected_ratio
+    CASE WHEN q.usage_id IN (0, 21) THEN q.r1 ELSE q.ratio - (q.ratio / NULLIF(q.o, 0)) * COALESCE(d.delta, 0) END AS corrected_ratio
   FROM rebal2 q LEFT JOIN (SELECT date, zone_id, el, SUM(r1 - ratio) AS delta FROM rebal2 WHERE usage_id IN (0, 21) GROUP BY ALL) d
     USING (date, zone_id, el)
 ),

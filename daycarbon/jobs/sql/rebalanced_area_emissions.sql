@@ -43,7 +43,7 @@ rebala2 AS (
 ),
 rebala AS (
   SELECT q.date, q.area_id, q.usage_id, q.energy_id, q.ratio, q.temperature,
-    CASE WHEN q.usage_id IN (0, 21) THEN q.r1 ELSE q.ratio - (q.ratio / NULLIF(q.o, 0)) * d.delta END AS corrected_ratio
+    CASE WHEN q.usage_id IN (0, 21) THEN q.r1 ELSE q.ratio - (q.ratio / NULLIF(q.o, 0)) * COALESCE(d.delta, 0) END AS corrected_ratio
   FROM rebala2 q LEFT JOIN (SELECT date, area_id, el, SUM(r1 - ratio) AS delta FROM rebala2 WHERE usage_id IN (0, 21) GROUP BY ALL) d
     USING (date, area_id, el)
 ),

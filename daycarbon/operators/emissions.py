@@ -81,6 +81,18 @@ def export_emissions(emissions: DataFrame, area_versions: DataFrame, usage_label
             .select(*EXPORT_COLUMNS))
 
 
+def department_totals(export: DataFrame) -> DataFrame:
+    """Daily emissions per department and pollutant.
+
+    Tied versions of an area repeat its export rows under another name or grouping; they count once.
+    """
+    once = export.select("date", "department", "area_id", "temperature", "pollutant_id", "pollutant_name",
+                         "usage_id", "energy_id", "consumption_mwh", "emission_kg").distinct()
+    return (once.groupBy("date", "department", "pollutant_id", "pollutant_name")
+            .agg(F.sum("emission_kg").alias("emission_kg"))
+            .select("date", "department", "pollutant_id", "pollutant_name", "emission_kg"))
+
+
 def area_dictionary(export: DataFrame) -> DataFrame:
     """Distinct departments, groupings and areas of the export."""
     return export.select("department", "group_code", "group_name", "area_id", "area_name").distinct()

@@ -52,8 +52,8 @@ def class_day_scales(ratios: DataFrame, weather: DataFrame, baselines: DataFrame
                .withColumn("_cap", cap))
     change_heat = F.col("s_heat") * (F.col("_sh") - F.lit(1.0))
     change_cool = F.col("s_cool") * (F.col("_sc") - F.lit(1.0))
-    delta = (F.when(change_heat.isNull() & change_cool.isNull(), F.lit(None).cast("double"))
-             .otherwise(F.coalesce(change_heat, F.lit(0.0)) + F.coalesce(change_cool, F.lit(0.0))))
+    # A class without heating or cooling changes nothing, so its other usages keep their ratios.
+    delta = F.coalesce(change_heat, F.lit(0.0)) + F.coalesce(change_cool, F.lit(0.0))
     return (classes.join(weather.select(key, "date", "temperature", "hdd", "cdd"), key)
             .withColumn("_sh", F.least(safe_ratio("hdd", "base_hdd"), F.col("_cap")))
             .withColumn("_sc", F.least(safe_ratio("cdd", "base_cdd"), F.col("_cap")))

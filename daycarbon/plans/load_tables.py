@@ -8,6 +8,7 @@ history grows, and merging the same batch twice changes nothing.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,12 @@ from daycarbon.operators import load as L
 from daycarbon.operators.validation import assert_unique_key
 from daycarbon.sources.sinks import restrict_to, table_exists
 
+log = logging.getLogger(__name__)
+
 KEYS = ["zone_name", "ts"]
 STORED_COLUMNS = ["zone_name", "ts", "date", "time", "group_code", "load_mw", "fetched_at"]
+READINGS = ("zone_name string, ts timestamp_ntz, date date, time string, group_code int, load_mw int, "
+            "fetched_at timestamp_ntz")
 DAILY_KEYS = ["date", "zone_name"]
 
 
@@ -55,32 +60,28 @@ def upsert_into_readings(spark: SparkSession, target: str, incoming: DataFrame,
     """
     incoming = incoming.select(*STORED_COLUMNS)
     staging = f"{staging_root}/{uuid.uuid4().hex}"
-    if not table_exists(spark, target):
-        # First load: nothing to merge, so the table is written once and checked as written.
-        incoming.repartition("date").write.mode("errorifexists").partitionBy("date").parquet(target)
-        written = spark.read.parquet(target)
-        assert_unique_key(written, KEYS, "readings")
-        n = written.count()
-        return written.withColumn("action", F.lit("insert")), {"insert": n, "update": 0, "keep": 0}
-    touched = incoming.select("date").distinct()
-    current = restrict_to(spark.read.parquet(target), touched, "date").select(*STORED_COLUMNS)
-    merged = merge_readings(current, incoming)
+    current = spark.createDataFrame([], incoming.schema)
+    if table_exists(spark, target):
+        touched = incoming.select("date").distinct()
+        current = restrict_to(spark.read.schema(incoming.schema).parquet(target), touched, "date")
+    merged = merge_readings(current.select(*STORED_COLUMNS), incoming)
     # One day of readings is bounded (slots x zones), so hashing on the date keeps each day in one
     # task and writes one file per touched day.
     merged.repartition("date").write.mode("errorifexists").partitionBy("date").parquet(staging)
-    staged = spark.read.parquet(staging)
+    # The declared schema also reads a batch without any usable record, which leaves no file.
+    staged = spark.read.schema(merged.schema).parquet(staging)
     assert_unique_key(staged, KEYS, "readings")
-    counts = {r["action"]: int(r["n"]) for r in
-              staged.groupBy("action").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = {"insert": 0, "update": 0, "keep": 0} | {
+        r["action"]: int(r["n"]) for r in staged.groupBy("action").agg(F.count(F.lit(1)).alias("n")).collect()}
     (staged.drop("action").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(target))
-    return staged, {"insert": counts.get("insert", 0), "update": counts.get("update", 0),
-                    "keep": counts.get("keep", 0)}
+    log.info("readings merged into %s: %s", target, counts)
+    return staged, counts
 
 
 def read_readings(spark: SparkSession, target: str) -> DataFrame:
     """The readings table in its published column order (fetch time dropped)."""
-    return spark.read.parquet(target).select(*L.READING_COLUMNS)
+    return spark.read.schema(READINGS).parquet(target).select(*L.READING_COLUMNS)
 
 
 def refresh_daily_load(readings: DataFrame, root: str) -> DataFrame:
@@ -99,14 +100,16 @@ def refresh_daily_load(readings: DataFrame, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/daily_load").select(*L.DAILY_LOAD_COLUMNS)
 
 
-def refresh_touched_days(spark: SparkSession, readings_target: str, touched_dates: DataFrame,
-                         root: str, staging_root: str) -> None:
+def refresh_touched_days(spark: SparkSession, readings: DataFrame, root: str, staging_root: str) -> None:
     """Recompute hourly and daily totals of the touched days and upsert them.
 
-    Totals of one day depend only on that day's readings, so a revision changes its own day only.
+    `readings` holds these days in full, as merging a batch returns them. Totals of one day depend only
+    on that day's readings, so no other day is read.
     """
-    readings = restrict_to(read_readings(spark, readings_target), touched_dates, "date")
-    hourly = L.hourly_load(readings).withColumn("date", F.to_date("hour"))
+    if readings.isEmpty():
+        return
+    touched_dates = readings.select("date").distinct()
+    hourly = L.hourly_load(readings.select(*L.READING_COLUMNS)).withColumn("date", F.to_date("hour"))
     staging = f"{staging_root}/{uuid.uuid4().hex}"
     hourly.repartition("date").write.mode("errorifexists").partitionBy("date").parquet(f"{staging}/hourly")
     staged_hourly = spark.read.parquet(f"{staging}/hourly")

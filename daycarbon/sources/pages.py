@@ -14,7 +14,43 @@ from pyspark.sql import functions as F
 
 from daycarbon import config
 from daycarbon.operators.load import region_records
-from daycarbon.sources.schemas import LOAD_PAGE, LOAD_RECORDS
+from daycarbon.functions.columns import matches_any_zone
+from daycarbon.sources.schemas import FEED_PAGE, LOAD_PAGE, LOAD_RECORDS
+
+
+def page_records(pages: DataFrame) -> DataFrame:
+    """All records of pages with a `results` list; a page without one, such as an error answer, stops the job."""
+    missing = F.raise_error(F.lit("a load page has no results"))
+    return pages.select(F.inline(F.coalesce("results", missing.cast(pages.schema["results"].dataType))))
+
+
+def split_feed_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Readable and unreadable pages of (page_id, fetched_at, body) in the feed's own format.
+
+    A page is readable if its body is one complete JSON text with a list `results`.
+    """
+    listed = F.try_variant_get(F.try_parse_json("body"), "$.results", "array<variant>").isNotNull()
+    return pages.where(listed), pages.where(~F.coalesce(listed, F.lit(False)))
+
+
+def feed_readings(pages: DataFrame,
+                  patterns: Sequence[tuple[str, int]] = config.ZONE_LABEL_PATTERNS) -> DataFrame:
+    """Latest load per region zone and local time from readable feed pages.
+
+    The page fetched last wins. Two slots of a page share a local time when clocks go back; the later
+    instant wins.
+    """
+    record = F.inline(F.from_json("body", FEED_PAGE)["results"])
+    load = F.col("consommation").try_cast("double").cast("int")
+    rows = (pages.select("fetched_at", record)
+            .where(matches_any_zone("libelle_metropole", patterns) & load.isNotNull())
+            .withColumn("ts", F.to_timestamp_ntz(F.concat_ws(" ", "date", "heures"), F.lit("yyyy-MM-dd HH:mm"))))
+    newest = F.max(F.struct("fetched_at", F.col("date_heure").try_cast("timestamp").alias("instant"),
+                            load.alias("load_mw"), F.col("code_insee_epci").try_cast("int").alias("group_code"),
+                            F.col("heures").alias("time")))
+    return (rows.groupBy(F.col("libelle_metropole").alias("zone_name"), "ts").agg(newest.alias("w"))
+            .select("zone_name", "ts", F.to_date("ts").alias("date"), "w.time", "w.group_code", "w.load_mw",
+                    "w.fetched_at"))
 
 
 def read_load_pages(spark: SparkSession, path: str, fmt: str = "json",
@@ -28,7 +64,7 @@ def read_load_pages(spark: SparkSession, path: str, fmt: str = "json",
         pages = (spark.read.schema(LOAD_PAGE).option("mode", "FAILFAST")
                  .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
                  .json(path))
-        records = pages.select(F.inline("results"))
+        records = page_records(pages)
     elif fmt == "parquet":
         records = spark.read.schema(LOAD_RECORDS).parquet(path)
     else:

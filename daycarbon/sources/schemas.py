@@ -95,6 +95,12 @@ LOAD_RECORDS = _schema(
 # A landed page of the load feed: the records sit in a `results` array.
 LOAD_PAGE = StructType([StructField("results", ArrayType(LOAD_RECORDS), True)])
 
+# A page in the feed's own format, as its service answers. All values are read as text, so that a number in
+# quotes does not void the page.
+FEED_PAGE = ("results array<struct<code_insee_epci: string, libelle_metropole: string, date: string, "
+             "heures: string, date_heure: string, consommation: string>>")
+LOAD_PAGES = _schema(("page_id", LongType()), ("fetched_at", TimestampNTZType()), ("body", StringType()))
+
 TABLE_SCHEMAS: dict[str, StructType] = {
     "sector_labels": SECTOR_LABELS,
     "usage_labels": USAGE_LABELS,
@@ -108,4 +114,5 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "station_readings": STATION_READINGS,
     "forecast_readings": FORECAST_READINGS,
     "load_records": LOAD_RECORDS,
+    "load_pages": LOAD_PAGES,
 }

@@ -77,3 +77,7 @@ class Tables:
     @cached_property
     def load_records(self) -> DataFrame:
         return self.read("load_records")
+
+    @cached_property
+    def load_pages(self) -> DataFrame:
+        return self.read("load_pages")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daycarbon.plans import load_tables as LT
+from daycarbon.sources.pages import page_records
 from daycarbon.sources.schemas import LOAD_PAGE, LOAD_RECORDS
 
 
@@ -25,7 +26,7 @@ def read_record_stream(spark: SparkSession, source: str, fmt: str = "parquet",
     if fmt == "json":
         pages = (reader.schema(LOAD_PAGE).option("mode", "FAILFAST")
                  .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").json(source))
-        return pages.select(F.inline("results"))
+        return page_records(pages)
     return reader.schema(LOAD_RECORDS).parquet(source)
 
 
@@ -38,9 +39,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, root: str, with_totals: b
     incoming = LT.batch_readings(batch)
     staged, counts = LT.upsert_into_readings(spark, f"{root}/readings", incoming, f"{root}/staging")
     if with_totals:
-        touched = staged.select("date").distinct()
-        LT.refresh_touched_days(spark, f"{root}/readings", touched, f"{root}/totals",
-                                f"{root}/staging")
+        LT.refresh_touched_days(spark, staged, f"{root}/totals", f"{root}/staging")
     return counts
 
 

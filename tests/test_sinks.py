@@ -6,7 +6,7 @@ import json
 import pytest
 
 from daycarbon.plans import load_tables as LT
-from daycarbon.sources.pages import read_load_pages
+from daycarbon.sources.pages import feed_readings, read_load_pages, split_feed_pages
 from daycarbon.sources.sinks import publish_table, publish_versioned, read_versioned, table_comment
 
 
@@ -70,6 +70,42 @@ def test_json_pages_fail_fast_on_a_bad_page(spark, tmp_path):
         read_load_pages(spark, str(pages)).collect()
 
 
+def test_a_page_without_results_stops_the_job(spark, tmp_path):
+    # An error answer, made up for this test.
+    (tmp_path / "page.json").write_text('{"error_code": "TooManyRequests"}\n')
+    with pytest.raises(Exception, match="no results"):
+        read_load_pages(spark, str(tmp_path)).collect()
+
+
+def test_feed_pages_give_the_latest_load_and_set_bad_pages_aside(spark):
+    def page(load, instant="2023-10-29T02:00:00+01:00"):
+        return json.dumps({"results": [{"code_insee_epci": "7", "libelle_metropole": "M Azur", "date": "2023-10-29",
+                                        "heures": "02:00", "date_heure": instant, "consommation": load}]})
+
+    # Pages made up for this test, among them broken ones.
+    early, late = dt.datetime(2023, 10, 29, 5), dt.datetime(2023, 10, 29, 6)
+    rows = [(1, early, page(9)), (2, late, page(5)), (3, late, page(8, "2023-10-29T02:00:00+02:00")),
+            (4, late, page(3)[:-2]), (5, late, None), (6, late, '{"error": 1}'), (7, late, "<html>"), (2, late, page(5))]
+    readable, bad = split_feed_pages(spark.createDataFrame(rows, "page_id bigint, fetched_at timestamp_ntz, body string"))
+    assert sorted(r["page_id"] for r in bad.collect()) == [4, 5, 6, 7]
+    (row,) = feed_readings(readable).collect()
+    assert (row["load_mw"], row["group_code"], row["ts"]) == (5, 7, dt.datetime(2023, 10, 29, 2))
+
+
+def test_an_empty_first_batch_leaves_a_table_that_later_batches_extend(spark, tmp_path):
+    schema = "zone_name string, ts timestamp_ntz, date date, time string, group_code int, load_mw int, fetched_at timestamp_ntz"
+    moment = dt.datetime(2024, 1, 1)
+    row = ("M Azur", moment, moment.date(), "00:00", 1, 5, moment)
+    target, staging = str(tmp_path / "readings"), str(tmp_path / "staging")
+    LT.upsert_into_readings(spark, target, spark.createDataFrame([], schema), staging)
+    assert LT.read_readings(spark, target).count() == 0
+    with pytest.raises(Exception):
+        LT.upsert_into_readings(spark, target, spark.createDataFrame([row, row[:5] + (6, moment)], schema), staging)
+    assert LT.read_readings(spark, target).count() == 0
+    _, counts = LT.upsert_into_readings(spark, target, spark.createDataFrame([row], schema), staging)
+    assert counts["insert"] == 1 and LT.read_readings(spark, target).count() == 1
+
+
 def test_newest_version_wins_and_older_pointers_remain(spark, tmp_path):
     root = str(tmp_path / "versions")
     first = publish_versioned(spark.createDataFrame([(1,)], "a int"), root)

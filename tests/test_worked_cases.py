@@ -109,6 +109,18 @@ def test_rebalancing_keeps_totals(spark):
     assert all(r["ok"] for r in checks)
 
 
+def test_rebalancing_keeps_ratios_of_classes_without_heating_or_cooling(spark):
+    ratios = spark.createDataFrame([(1, 0, 8, 0.5), (1, 34, 8, 0.5), (1, 3, 2, 0.3), (1, 5, 2, 0.1)],
+                                   "zone_id bigint, usage_id bigint, energy_id bigint, ratio double")
+    weather = spark.createDataFrame([(1, dt.date(2024, 1, 1), 10.0, 6.0, 0.0)],
+                                    "zone_id bigint, date date, temperature double, hdd double, cdd double")
+    base = spark.createDataFrame([(1, 4.0, 2.0)], "zone_id bigint, base_hdd double, base_cdd double")
+    out = R.rebalance_ratios(ratios, weather, base, "zone_id", (0.1, 0.1))
+    got = {(r["usage_id"], r["energy_id"]): r["corrected_ratio"] for r in out.collect()}
+    assert got[(3, 2)] == pytest.approx(0.3) and got[(5, 2)] == pytest.approx(0.1)
+    assert all(r["ok"] for r in V.check_ratio_conservation(out).collect())
+
+
 def test_factors_and_zone_factors(spark):
     inv = spark.createDataFrame(
         [(6001, 2022, 3, 0, 8, 38, 2, 1, 10.0), (6001, 2022, 3, 0, 8, 131, 1, 1, 5.0),
