@@ -84,7 +84,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sign_long(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """`LONG_BITS` one-bit symbols of each text, which has a word at least."""
     seeds = np.random.default_rng(8).integers(1, 2**63, (2, LONG_BITS), dtype=np.uint64)
-    for batch in slices(batches):
+    # Small runs keep the arrays of each of the many passes in the processor's cache.
+    for batch in slices(batches, limit=1 << 17):
         values, starts = shingles(Words(batch.column("text"), lower=True), SHINGLE_WORDS)
         words = np.zeros((batch.num_rows, LONG_BITS // 64), np.uint64)
         for k in range(LONG_BITS):
