@@ -23,7 +23,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daycarbon.llm.components import connected_components
@@ -92,9 +92,9 @@ def _sign_long(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             least = np.minimum.reduceat(values * (seeds[0, k] | np.uint64(1)) + seeds[1, k], starts[:-1])
             words[:, k // 64] |= (mix(least) & np.uint64(1)) << np.uint64(k % 64)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("class"), pa.ListArray.from_arrays(
+            [batch.column("class"), batch.column("keys"), pa.ListArray.from_arrays(
                 np.arange(len(words) + 1, dtype=np.int32) * words.shape[1], words.reshape(-1).view(np.int64))],
-            ["class", "bits"])
+            ["class", "keys", "bits"])
 
 
 def _compare(percent: int):
@@ -125,6 +125,43 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
         .mapInArrow(_compare(percent), "a bigint, b bigint")
 
 
+def _near(percent: int) -> Column:
+    """Whether sizes and one-bit sketches allow a pair to be similar enough."""
+    return (F.bit_count(F.col("sketch").bitwiseXOR(F.col("to_sketch"))) <= SKETCH_DISTANCE) \
+        & (100 * F.least("n_shingles", "to_size") >= percent * F.greatest("n_shingles", "to_size"))
+
+
+def _open_keys(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """Classes under the keys that hold more than one group, with their group and the key's largest (`top`)."""
+    placed = met.select("key", "class", "sketch", "n_shingles") \
+        .join(groups.withColumnRenamed("node", "class"), "class", "left") \
+        .withColumn("component", F.coalesce("component", "class"))
+    per_group = placed.groupBy("key", "component").agg(F.count("*").alias("members"))
+    largest = per_group.groupBy("key").agg(F.max(F.struct("members", "component")).alias("top"),
+                                           F.count("*").alias("groups")) \
+        .where("groups > 1").select("key", F.col("top.component").alias("top"))
+    return placed.join(largest, "key")
+
+
+def _open_pairs(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of classes in different groups whose long signatures are close enough.
+
+    Under each key, whatever is not in the key's largest group meets all that is in another group. A pair
+    that shares several keys comes from the smallest alone.
+    """
+    others = rows.where("component <> top").select(
+        F.col("key").alias("to_key"), F.col("class").alias("to"), F.col("sketch").alias("to_sketch"),
+        F.col("n_shingles").alias("to_size"), F.col("component").alias("to_component"), F.col("keys").alias("to_keys"), F.col("bits").alias("to_bits"))
+    chance = (1 - percent / 100) / 2
+    limit = LONG_BITS * chance + LONG_MARGIN * math.sqrt(LONG_BITS * chance * (1 - chance))
+    apart = reduce(add, (F.bit_count(F.col("bits")[k].bitwiseXOR(F.col("to_bits")[k])) for k in range(LONG_BITS // 64)))
+    return rows.join(others, (F.col("key") == F.col("to_key")) & (F.col("component") != F.col("to_component"))
+                     & ((F.col("component") == F.col("top")) | (F.col("class") < F.col("to")))
+                     & _near(percent) & (apart <= limit)
+                     & (F.col("key") == F.array_min(F.array_intersect("keys", "to_keys")))) \
+        .select(F.least("class", "to").alias("a"), F.greatest("class", "to").alias("b"))
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
     """Group texts linked, directly or through others, by `percent` % similarity or more.
@@ -139,9 +176,6 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc
     kind = source.schema["id"].dataType.simpleString()
     signed = stored(source.mapInArrow(_sign, f"id {kind}, text_key bigint, {SIGNATURE}"),
                     "near-duplicate-signatures")
-    near = (F.bit_count(F.col("sketch").bitwiseXOR(F.col("to_sketch"))) <= SKETCH_DISTANCE) \
-        & (100 * F.least("n_shingles", "to_size") >= percent * F.greatest("n_shingles", "to_size"))
-
     classes = signed.where("n_shingles > 0").groupBy("class") \
         .agg(F.min(F.struct("n_shingles", "sketch", "text_key", "keys")).alias("one")) \
         .select("class", "one.*")
@@ -151,7 +185,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc
         .where("members > 1").select("key", F.col("first.class").alias("to"),
                                      F.col("first.sketch").alias("to_sketch"),
                                      F.col("first.n_shingles").alias("to_size"))
-    met = stored(entries.join(shared, "key").withColumn("near", near), "near-duplicate-keys")
+    met = stored(entries.join(shared, "key").withColumn("near", _near(percent)), "near-duplicate-keys")
 
     first = stored(met.where("near and class <> to").select(F.col("to").alias("a"), F.col("class").alias("b"))
                    .distinct(), "near-duplicate-pairs")
@@ -161,29 +195,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc
     links = stored(_confirmed(first, texts, percent), "near-duplicate-links")
     groups = connected_components(links)
 
-    # Under each key, whatever is not yet in the key's largest group meets all that is in another group.
-    placed = met.select("key", "class", "sketch", "n_shingles") \
-        .join(groups.withColumnRenamed("node", "class"), "class", "left") \
-        .withColumn("component", F.coalesce("component", "class"))
-    per_group = placed.groupBy("key", "component").agg(F.count("*").alias("members"))
-    largest = per_group.groupBy("key").agg(F.max(F.struct("members", "component")).alias("top"),
-                                           F.count("*").alias("groups")) \
-        .where("groups > 1").select("key", F.col("top.component").alias("top"))
-    open_keys = stored(placed.join(largest, "key"), "near-duplicate-open-keys")
-    signatures = stored(texts.join(open_keys.select("class").distinct(), "class").select("class", "text")
-                        .mapInArrow(_sign_long, "class bigint, bits array<bigint>"), "near-duplicate-long-signatures")
-    open_keys = open_keys.join(signatures, "class")
-    chance = (1 - percent / 100) / 2
-    limit = LONG_BITS * chance + LONG_MARGIN * math.sqrt(LONG_BITS * chance * (1 - chance))
-    apart = reduce(add, (F.bit_count(F.col("bits")[k].bitwiseXOR(F.col("to_bits")[k])) for k in range(LONG_BITS // 64)))
-    others = open_keys.where("component <> top").select(
-        "key", F.col("class").alias("to"), F.col("sketch").alias("to_sketch"),
-        F.col("n_shingles").alias("to_size"), F.col("component").alias("to_component"),
-        F.col("bits").alias("to_bits"))
-    rest = open_keys.join(others, (open_keys.key == others.key)
-                          & (F.col("component") != F.col("to_component")) & near & (apart <= limit)) \
-        .select(F.least("class", "to").alias("a"), F.greatest("class", "to").alias("b")).distinct() \
-        .join(first, ["a", "b"], "left_anti")
+    open_keys = stored(_open_keys(met, groups), "near-duplicate-open-keys")
+    held = open_keys.groupBy("class").agg(F.collect_list("key").alias("keys"))
+    signatures = stored(texts.join(held, "class").select("class", "keys", "text")
+                        .mapInArrow(_sign_long, "class bigint, keys array<bigint>, bits array<bigint>"),
+                        "near-duplicate-long-signatures")
+    rest = _open_pairs(open_keys.join(signatures, "class"), percent).join(first, ["a", "b"], "left_anti")
     more = stored(_confirmed(rest, texts, percent), "near-duplicate-links")
     groups = connected_components(links.unionByName(more))
 
