@@ -7,6 +7,8 @@ never leave the JVM.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,8 +32,16 @@ def _div(c: str | Column, n: int) -> Column:
 
 def in_departments(area: str | Column = "area_id",
                    departments: Sequence[int] = config.REGION_DEPARTMENTS) -> Column:
-    """True for areas whose department is listed."""
-    return _div(area, 1000).isin(list(departments))
+    """True for areas whose department (a positive number) is listed.
+
+    Written as ranges of area codes, one for each run of neighbouring departments, which Parquet scans
+    check against their statistics.
+    """
+    listed = sorted(set(departments))
+    firsts = [d for d in listed if d - 1 not in listed]
+    lasts = [d for d in listed if d + 1 not in listed]
+    ranges = [col_or(area).between(a * 1000, b * 1000 + 999) for a, b in zip(firsts, lasts)]
+    return reduce(or_, ranges, F.lit(False))
 
 
 def safe_ratio(num: str | Column, den: str | Column) -> Column:

@@ -14,6 +14,11 @@ def test_mean_temperature_pushes_the_time_range_into_the_scan(spark, data_dir):
     assert "ReadSchema: struct<area_id:bigint,ts:timestamp_ntz,temperature:double>" in plan
 
 
+def test_region_filter_reaches_the_scan_as_ranges(spark, data_dir):
+    plan = plan_text(inventory.consumption_shares(spark, str(data_dir / "sf0.001")))
+    assert "GreaterThanOrEqual(area_id,4000)" in plan and "LessThanOrEqual(area_id,6999)" in plan
+
+
 def test_inventory_scan_reads_only_needed_columns(spark, data_dir):
     plan = plan_text(inventory.consumption_shares(spark, str(data_dir / "sf0.001")))
     assert "unit_id" not in plan.split("ReadSchema")[1].split("\n")[0]
