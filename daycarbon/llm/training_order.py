@@ -77,9 +77,10 @@ def training_sequences(docs: DataFrame, vocabulary_path: str, length: int = SEQU
                  .mapInArrow(_sequences(vocabulary_path, length, end),
                              "part bigint, number bigint, doc_ids array<bigint>, tokens binary"),
                  "token-sequences", "zstd")
-    # One row per task: a running sum over these numbers all sequences without gaps.
-    before = cut.groupBy("part").agg(F.count("*").alias("rows")) \
-        .withColumn("before", F.sum("rows").over(Window.orderBy("part")) - F.col("rows")).select("part", "before")
+    # One row per task: a running sum over these numbers all sequences without gaps. Stored, the table has a
+    # known size, so Spark joins it without a shuffle of the tokens.
+    before = stored(cut.groupBy("part").agg(F.count("*").alias("rows")).withColumn(
+        "before", F.sum("rows").over(Window.orderBy("part")) - F.col("rows")).select("part", "before"), "sequence-starts")
     return cut.join(before, "part") \
         .withColumn("slot", permuted(F.col("before") + F.col("number"), cut.count(), key)) \
         .select("slot", F.floor(F.col("slot") / shard_sequences).cast("bigint").alias("shard"),
