@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from daycarbon.operators import load as L
 from daycarbon.operators.validation import assert_unique_key
-from daycarbon.sources.sinks import restrict_to, table_exists
+from daycarbon.sources.sinks import finished_write, restrict_to, table_exists
 
 log = logging.getLogger(__name__)
 
@@ -50,16 +50,9 @@ def merge_readings(current: DataFrame, incoming: DataFrame) -> DataFrame:
         *KEYS, *[F.col(f"w.{c}").alias(c) for c in STORED_COLUMNS if c not in KEYS], "action")
 
 
-def upsert_into_readings(spark: SparkSession, target: str, incoming: DataFrame,
-                         staging_root: str) -> tuple[DataFrame, dict[str, int]]:
-    """Merge a batch of keyed readings into the readings table at `target`.
-
-    Only the touched date partitions are read, merged, staged apart and then replaced. Returns
-    the staged merged rows of the touched partitions (with `action`) and the action counts.
-    A repeated or NULL key fails the write.
-    """
+def stage_merged_days(spark: SparkSession, target: str, incoming: DataFrame, staging: str) -> None:
+    """Write the days that `incoming` touches, merged with the table's readings of them, to `staging`."""
     incoming = incoming.select(*STORED_COLUMNS)
-    staging = f"{staging_root}/{uuid.uuid4().hex}"
     current = spark.createDataFrame([], incoming.schema)
     if table_exists(spark, target):
         touched = incoming.select("date").distinct()
@@ -68,8 +61,27 @@ def upsert_into_readings(spark: SparkSession, target: str, incoming: DataFrame,
     # One day of readings is bounded (slots x zones), so hashing on the date keeps each day in one
     # task and writes one file per touched day.
     merged.repartition("date").write.mode("errorifexists").partitionBy("date").parquet(staging)
+
+
+def upsert_into_readings(spark: SparkSession, target: str, incoming: DataFrame, staging_root: str,
+                         batch: str | None = None) -> tuple[DataFrame, dict[str, int]]:
+    """Merge a batch of keyed readings into the readings table at `target`.
+
+    Only the touched date partitions are read, merged, staged apart and then replaced. Returns
+    the staged merged rows of the touched partitions (with `action`) and the action counts.
+    A repeated or NULL key fails the write.
+
+    `batch` is a unique name for a batch that may be replayed. A crash while days are being replaced
+    can take older readings out of the table that only the staged copy still holds, so a replay puts
+    that copy in place again instead of merging anew.
+    """
+    folder = f"{staging_root}/{batch or uuid.uuid4().hex}"
+    staging = finished_write(spark, folder)
+    if staging is None:
+        staging = f"{folder}/{uuid.uuid4().hex}"
+        stage_merged_days(spark, target, incoming, staging)
     # The declared schema also reads a batch without any usable record, which leaves no file.
-    staged = spark.read.schema(merged.schema).parquet(staging)
+    staged = spark.read.schema(f"{READINGS}, action string").parquet(staging)
     assert_unique_key(staged, KEYS, "readings")
     counts = {"insert": 0, "update": 0, "keep": 0} | {
         r["action"]: int(r["n"]) for r in staged.groupBy("action").agg(F.count(F.lit(1)).alias("n")).collect()}

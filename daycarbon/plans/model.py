@@ -215,11 +215,13 @@ class Model:
     @cached_property
     def decomposed_clamped(self) -> DataFrame:
         first, last = I.year_window(self.latest, config.INVENTORY_YEARS)
-        days = self.historical_demand.filter(F.year("date").between(first, last))
+        # Picked by raw timestamp, so that the scan skips the other years.
+        sums = W.daily_reading_sums(W.readings_between(self.t.station_readings, first, last))
+        days = D.estimate_demand(W.daily_weather_from_sums(sums), self.consumption_shares, self.t.demand_curves)
         mild = (days.filter(F.col("temperature").between(config.HEATING_THRESHOLD,
                                                          config.COOLING_THRESHOLD))
                 .select("area_id").distinct())
-        mean_t = W.mean_temperature(self.t.station_readings, first, last)
+        mean_t = W.mean_temperature_from_sums(sums, first, last)
         hot_water = D.hot_water_demand(days.join(mild, "area_id", "left_semi"), self.fixed_daily, mean_t)
         return D.decompose_demand(hot_water, self.inventory_base_load, clamp=True)
 

@@ -1,11 +1,9 @@
-"""Writing tables: whole replacement, versioned publication and keyed partition merges.
+"""Writing tables: whole replacement and versioned publication.
 
 Plain Parquet has no transactions, so:
 - `publish_table` replaces a table whole with sorted, described contents;
 - `publish_versioned` writes each run to its own folder and then appends a small pointer, so
-  readers keep the previous version if a run fails half-way;
-- `merge_partitions` rewrites only the partitions a batch touches, staging the merged rows apart
-  from the files being read before replacing them.
+  readers keep the previous version if a run fails half-way.
 """
 
 from __future__ import annotations
@@ -102,23 +100,11 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def merge_partitions(spark: SparkSession, target: str, merged: DataFrame, partition_col: str,
-                     staging_root: str) -> None:
-    """Replace the partitions of `target` that `merged` holds rows for, leaving the others.
-
-    `merged` usually reads the target itself, so it is first written to a fresh staging folder;
-    that copy then replaces the touched partitions through a dynamic partition overwrite.
-    """
-    staging = f"{staging_root}/{uuid.uuid4().hex}"
-    merged.repartition(partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(staging)
-    staged = spark.read.parquet(staging)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(target))
-
-
-def touched_values(df: DataFrame, column: str) -> DataFrame:
-    """Distinct values of a partition column in a batch (one row per touched partition)."""
-    return df.select(column).distinct()
+def finished_write(spark: SparkSession, folder: str) -> str | None:
+    """The table directly below `folder` whose write ran to its end, if there is one."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return found[0].getPath().getParent().toString() if found else None
 
 
 def restrict_to(df: DataFrame, touched: DataFrame, column: str) -> DataFrame:

@@ -30,14 +30,14 @@ def read_record_stream(spark: SparkSession, source: str, fmt: str = "parquet",
     return reader.schema(LOAD_RECORDS).parquet(source)
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, root: str, with_totals: bool) -> dict[str, int]:
+def merge_batch(spark: SparkSession, batch: DataFrame, root: str, with_totals: bool, name: str) -> dict[str, int]:
     """Merge one micro-batch of raw records into the readings table under `root`.
 
-    With `with_totals`, the hourly and daily totals of the days the batch touched are
-    recomputed from the merged readings and upserted.
+    `name` is the same when the batch is replayed, and no other batch's. With `with_totals`, the hourly
+    and daily totals of the days the batch touched are recomputed from the merged readings and upserted.
     """
     incoming = LT.batch_readings(batch)
-    staged, counts = LT.upsert_into_readings(spark, f"{root}/readings", incoming, f"{root}/staging")
+    staged, counts = LT.upsert_into_readings(spark, f"{root}/readings", incoming, f"{root}/staging", name)
     if with_totals:
         LT.refresh_touched_days(spark, staged, f"{root}/totals", f"{root}/staging")
     return counts
@@ -54,7 +54,11 @@ def start_load_stream(spark: SparkSession, source: str, root: str, checkpoint: s
     stream = read_record_stream(spark, source, fmt, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch.sparkSession, batch, root, with_totals)
+        # The query's id is kept in the checkpoint, so a new checkpoint never meets an old batch's name.
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if not query:
+            raise RuntimeError("the batch does not tell which stream it belongs to")
+        merge_batch(batch.sparkSession, batch, root, with_totals, f"{query}-{batch_id}")
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -19,6 +19,12 @@ def test_region_filter_reaches_the_scan_as_ranges(spark, data_dir):
     assert "GreaterThanOrEqual(area_id,4000)" in plan and "LessThanOrEqual(area_id,6999)" in plan
 
 
+def test_every_weather_scan_of_the_back_cast_has_a_time_range(spark, data_dir):
+    plan = plan_text(demand.decompose_demand_clamped(spark, str(data_dir / "sf0.001")))
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "temperature:double" in line]
+    assert scans and all("GreaterThanOrEqual(ts" in s and "LessThan(ts" in s for s in scans)
+
+
 def test_inventory_scan_reads_only_needed_columns(spark, data_dir):
     plan = plan_text(inventory.consumption_shares(spark, str(data_dir / "sf0.001")))
     assert "unit_id" not in plan.split("ReadSchema")[1].split("\n")[0]

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import shutil
 
 import pytest
 
@@ -106,6 +107,23 @@ def test_an_empty_first_batch_leaves_a_table_that_later_batches_extend(spark, tm
     assert counts["insert"] == 1 and LT.read_readings(spark, target).count() == 1
 
 
+def test_a_replayed_batch_restores_days_that_a_crash_took_away(spark, tmp_path):
+    schema = "zone_name string, ts timestamp_ntz, date date, time string, group_code int, load_mw int, fetched_at timestamp_ntz"
+
+    def readings(*slots):
+        return spark.createDataFrame([("M Azur", ts, ts.date(), f"{ts:%H:%M}", 1, load, ts) for ts, load in slots], schema)
+
+    early, late = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1, 0, 15)
+    target, staging = str(tmp_path / "readings"), str(tmp_path / "staging")
+    LT.upsert_into_readings(spark, target, readings((early, 5)), staging, "stream-0")
+    LT.upsert_into_readings(spark, target, readings((late, 6)), staging, "stream-1")
+    # As after a crash between removing the day's old files and moving in the new ones.
+    shutil.rmtree(tmp_path / "readings" / "date=2024-01-01")
+    _, counts = LT.upsert_into_readings(spark, target, readings((late, 6)), staging, "stream-1")
+    assert sorted(r["load_mw"] for r in LT.read_readings(spark, target).collect()) == [5, 6]
+    assert counts == {"insert": 1, "update": 0, "keep": 1}
+
+
 def test_newest_version_wins_and_older_pointers_remain(spark, tmp_path):
     root = str(tmp_path / "versions")
     first = publish_versioned(spark.createDataFrame([(1,)], "a int"), root)
