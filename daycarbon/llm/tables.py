@@ -18,6 +18,14 @@ def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def file_per_task(files: DataFrame) -> DataFrame:
+    """Deal out a stored table with a row per file so that each file is read by a task of its own.
+
+    The number of tasks is given, as Spark would otherwise put rows of so few bytes into one task.
+    """
+    return files.repartition(max(1, files.count()))
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Cut the lineage of a small table that a loop refines, in the shared checkpoint folder."""
     context = df.sparkSession.sparkContext

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daycarbon.llm.permutation import permuted
-from daycarbon.llm.tables import read, stored
+from daycarbon.llm.tables import file_per_task, read, stored
 from daycarbon.llm.tokens import binary_rows, slices, tokenizer, vocabulary
 from daycarbon.session import new_run_folder
 
@@ -146,7 +146,7 @@ def read_shards(shards: DataFrame, length: int = SEQUENCE) -> DataFrame:
                         rows, first = [], first + len(rows)
                 yield _records(shard, first, rows)
 
-    return shards.select("shard", "path").repartition("shard") \
+    return file_per_task(shards.select("shard", "path")) \
         .mapInArrow(load, "shard bigint, position bigint, tokens binary")
 
 

@@ -18,7 +18,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daycarbon.llm.tables import read, stored
+from daycarbon.llm.tables import file_per_task, read, stored
 from daycarbon.session import new_run_folder
 
 #: A new archive begins once one has this many bytes, which bounds what a reading task has to redo.
@@ -151,7 +151,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
                             rows, size = [], 0
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return archives.repartition(F.col("path")).mapInArrow(parse_all, RECORD)
+    return file_per_task(archives).mapInArrow(parse_all, RECORD)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
