@@ -39,8 +39,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into training sequences."""
-    return pack_documents(docs, vocabulary(VOCABULARY)).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    """Pack the documents into training sequences: their token ids piece by piece, with a checksum of each."""
+    return pack_documents(docs, vocabulary(VOCABULARY)).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

@@ -151,3 +151,10 @@ def test_stages_accept_odd_and_empty_tables(spark, documents, labels, tmp_path):
         for name, stage in corpus_pipeline.STAGES:
             out = stage(spark, docs, str(tmp_path))
             assert out.count() >= 0 and (name == "packing" or out.columns == docs.columns)
+
+
+def test_last_stage_returns_the_training_sequences(spark, documents):
+    import corpus_pipeline
+
+    rows = corpus_pipeline.pack(spark, documents, "").collect()
+    assert rows and all(len(r["ids"]) == 4 * r["length"] and zlib.crc32(r["ids"]) == r["ids_crc32"] for r in rows)
