@@ -167,9 +167,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc
     """Group texts linked, directly or through others, by `percent` % similarity or more.
 
     Returns a row per row of `docs`: `id`, `text_key` (a hash of the text, which tells rows that
-    repeat an id apart), `n_shingles` and `component_id`, the smallest id of the group. Texts that are
-    NULL, empty or without words have 0 shingles and are a group of their own. Other columns of `docs`
-    are not read, so their names do not matter.
+    repeat an id apart), `n_shingles`, `component_id`, the smallest id of the group, and `component`, which
+    names the group itself: ids may be NULL or stand for several texts. Texts that are NULL, empty or without
+    words have 0 shingles, no `component`, and are a group of their own. Other columns of `docs` are not read,
+    so their names do not matter.
     """
     source = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"),
                          F.col(text_col).alias("text"))
@@ -209,19 +210,24 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc
         .withColumn("component", F.coalesce("component", "class"))
     smallest = labelled.where("n_shingles > 0").groupBy("component").agg(F.min("id").alias("component_id"))
     return labelled.where("n_shingles > 0").join(smallest, "component") \
-        .select("id", "text_key", "n_shingles", "component_id") \
+        .select("id", "text_key", "n_shingles", "component_id", "component") \
         .unionByName(labelled.where("n_shingles = 0")
-                     .select("id", "text_key", "n_shingles", F.col("id").alias("component_id")))
+                     .select("id", "text_key", "n_shingles", F.col("id").alias("component_id"),
+                             F.lit(None).cast("bigint").alias("component")))
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """One row of `docs` for each group of near-duplicate texts, the one with the smallest `doc_id`.
 
-    Rows without any word stay, except repeats of the same `doc_id`. All columns are kept.
+    Different texts under one `doc_id`, or under none, stay. Rows without any word stay, except repeats of the
+    same `doc_id`. All columns are kept.
     """
-    kept = near_duplicate_groups(docs, percent).where("id <=> component_id") \
-        .groupBy("component_id", F.when(F.col("n_shingles") == 0, F.col("text_key")).alias("empty")) \
-        .agg(F.min("text_key").alias("kept_key")).select(F.col("component_id").alias("kept_id"), "kept_key")
+    groups = stored(near_duplicate_groups(docs, percent), "near-duplicate-groups")
+    first = F.min(F.struct(F.col("id").isNull(), F.col("id").alias("kept_id"), F.col("text_key").alias("kept_key")))
+    kept = groups.where("n_shingles > 0").groupBy("component").agg(first.alias("one")) \
+        .select("one.kept_id", "one.kept_key") \
+        .unionByName(groups.where("n_shingles = 0").select(F.col("id").alias("kept_id"),
+                                                           F.col("text_key").alias("kept_key")).distinct())
     return keyed_rows(docs).join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id"))
                                  & (F.col("row_key") == F.col("kept_key"))) \
         .groupBy("kept_id", "kept_key").agg(F.first("row").alias("row")).select("row.*")

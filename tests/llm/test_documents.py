@@ -36,6 +36,13 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, documents):
     assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["0", "3", "4", "5", "6", "7", "8", "9", "None"]
 
 
+def test_different_texts_under_one_id_or_none_stay(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(20)) for name in "abcd"]
+    rows = [(1, texts[0]), (1, texts[1]), (None, texts[2]), (None, texts[3]), (None, texts[3]), (2, texts[0])]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted(kept.collect(), key=lambda r: r["text"]) == list(zip([1, 1, None, None], texts))
+
+
 def test_mix_reaches_each_target(spark, documents):
     mix = mixing.mix_sources(mixing._sized(documents)).collect()
     sizes, taken, target = Counter(), Counter(), {}
