@@ -4,6 +4,7 @@ import io
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from daycarbon.llm import similar_vectors, warc
@@ -28,6 +29,19 @@ def test_similar_vectors_equal_comparing_all_pairs(spark):
     assert similar_vectors.similar_vector_groups(table.limit(0)).count() == 0
 
 
+def test_rare_partners_are_found(spark):
+    """Few vectors have a partner, and that one is only just similar enough."""
+    random = np.random.default_rng(2)
+    rows = random.normal(size=(9000, 32))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    aside = random.normal(size=(60, 32))
+    aside -= (aside * rows[:60]).sum(axis=1, keepdims=True) * rows[:60]
+    rows[60:120] = 0.91 * rows[:60] + math.sqrt(1 - 0.91 ** 2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(rows)), "embedding": rows.tolist()}))
+    got = similar_vectors.similar_vector_groups(table).where("n_links > 0").collect()
+    assert {r["id"] for r in got} <= set(range(120)) and len(got) >= 118
+
+
 def test_archives_round_trip(spark, tmp_path):
     # Made-up pages: equal payloads, an address with a line end, NULLs and an empty page.
     rows = [(1, "http://a/%\r\nX: y", "<p>é</p>\r\n\r\n"), (2, None, "<p>é</p>\r\n\r\n"), (3, "u", None), (4, "u", ""),
