@@ -1,8 +1,8 @@
 """Pack documents into training windows next to documents on the same subject.
 
 Each task reads a shard of the tokenized documents and builds a BM25 index of it. A window begins with the
-first document not yet used, and the index returns its best unused neighbours, which fill the window in that
-order. The last one is cut where the window ends, and what is left of it begins the next window. Document
+first document not yet used, and the index returns its best unused neighbours by all of its tokens, which fill
+the window in that order. The last one is cut where the window ends, and what is left of it begins the next window. Document
 frequencies are those of the whole corpus.
 """
 
@@ -26,43 +26,54 @@ VOCABULARY = "word_bpe_49k.json"
 SHARD_TOKENS = 8_000_000
 #: BM25's usual constants.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
-#: Tokens in more than this share of all documents are not indexed: their weight is close to nothing.
-COMMON = 0.1
-#: A window asks for neighbours by this many of its first document's heaviest tokens.
-QUERY_TOKENS = 48
+#: A token in more than this share of a shard's documents has a score for each of them laid out in a row.
+FREQUENT = 1 / 8
+
+
+def postings(tokens: np.ndarray, starts: np.ndarray, weights: np.ndarray,
+             mean_length: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(document, token, BM25 weight) for each distinct token of each document, by document."""
+    lengths = np.diff(starts)
+    pairs = np.repeat(np.arange(len(lengths), dtype=np.int64) << 16, lengths)
+    pairs |= tokens
+    pairs.sort()
+    first = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]])[:len(pairs)])
+    times = np.diff(np.append(first, len(pairs)))
+    pairs = pairs[first]
+    row, token = (pairs >> 16).astype(np.int32), (pairs & 0xFFFF).astype(np.uint16)
+    score = weights[token] * times * (SATURATION + 1) / (times + SATURATION * (
+        1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths[row] / mean_length))
+    return row, token, score.astype(np.float32)
 
 
 class Index:
     """An inverted index of one shard: for each token the documents that hold it and their BM25 weights."""
 
     def __init__(self, tokens: np.ndarray, starts: np.ndarray, weights: np.ndarray, mean_length: float):
-        lengths = np.diff(starts)
-        rows = np.repeat(np.arange(len(lengths), dtype=np.int64), lengths)
-        telling = weights[tokens] > 0
-        pairs = np.sort((rows[telling] << 16) | tokens[telling])
-        first = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]])) if len(pairs) else np.zeros(0, int)
-        times = np.diff(np.append(first, len(pairs)))
-        row, token = pairs[first] >> 16, pairs[first] & 0xFFFF
-        score = (weights[token] * times * (SATURATION + 1) / (times + SATURATION * (
-            1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths[row] / mean_length))).astype(np.float32)
-        self.documents = len(lengths)
-        self.own, self.own_score = token, score
-        self.bounds = np.searchsorted(row, np.arange(len(lengths) + 1))
-        order = np.argsort(token.astype(np.uint16), kind="stable")
-        self.row, self.score = row[order].astype(np.int32), score[order]
-        self.lists = np.searchsorted(token[order], np.arange(len(weights) + 1))
+        row, self.own, score = postings(tokens, starts, weights, mean_length)
+        self.documents = len(starts) - 1
+        self.bounds = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=self.documents))])
+        order = np.argsort(self.own, kind="stable")
+        self.row, self.score = row[order], score[order]
+        held = np.bincount(self.own, minlength=len(weights))
+        self.lists = np.concatenate([[0], np.cumsum(held)])
+        self.frequent = {}
+        for token in np.flatnonzero(held > FREQUENT * self.documents).tolist():
+            own = slice(self.lists[token], self.lists[token + 1])
+            self.frequent[token] = np.zeros(self.documents, np.float32)
+            self.frequent[token][self.row[own]] = self.score[own]
 
     def neighbours(self, row: int, used: np.ndarray, most: int) -> np.ndarray:
-        """Up to `most` unused documents that share telling tokens with `row`, best first."""
-        a, b = self.bounds[row], self.bounds[row + 1]
-        asked = self.own[a:b]
-        if len(asked) > QUERY_TOKENS:
-            asked = asked[np.argpartition(-self.own_score[a:b], QUERY_TOKENS)[:QUERY_TOKENS]]
-        if not len(asked):
-            return asked
-        lists = [slice(self.lists[t], self.lists[t + 1]) for t in asked]
-        total = np.bincount(np.concatenate([self.row[s] for s in lists]),
-                            np.concatenate([self.score[s] for s in lists]), self.documents)
+        """Up to `most` unused documents that share tokens with `row`, best first."""
+        asked = self.own[self.bounds[row]:self.bounds[row + 1]].tolist()
+        lists = [slice(self.lists[t], self.lists[t + 1]) for t in asked if t not in self.frequent]
+        total = np.zeros(self.documents, np.float32)
+        if lists:
+            total += np.bincount(np.concatenate([self.row[s] for s in lists]),
+                                 np.concatenate([self.score[s] for s in lists]), self.documents).astype(np.float32)
+        for token in asked:
+            if token in self.frequent:
+                total += self.frequent[token]
         total[used] = 0
         best = np.argpartition(-total, most)[:most] if most < len(total) else np.arange(len(total))
         best = best[total[best] > 0]
@@ -77,7 +88,7 @@ def pack(lengths: np.ndarray, index: Index, window: int) -> np.ndarray:
     """
     used, done = np.zeros(len(lengths), bool), np.zeros(len(lengths), np.int64)
     usual = max(1, int(np.median(lengths))) if len(lengths) else 1
-    pieces, sequence, offset, first, pending = [], 0, 0, 0, -1
+    pieces, sequence, offset, first, pending, seed = [], 0, 0, 0, -1, -1
     left = int(lengths.sum())
     room = window
     queue: list[int] = []
@@ -85,6 +96,8 @@ def pack(lengths: np.ndarray, index: Index, window: int) -> np.ndarray:
         if offset == 0:
             room = window if left >= window else 1 << (left.bit_length() - 1)
             queue = []
+        elif not queue:
+            queue = index.neighbours(seed, used, 4 + 2 * (room - offset) // usual)[::-1].tolist()
         if pending >= 0:
             row = pending
         elif queue:
@@ -93,7 +106,8 @@ def pack(lengths: np.ndarray, index: Index, window: int) -> np.ndarray:
             while used[first]:
                 first += 1
             row = first
-        fresh = offset == 0
+        if offset == 0:
+            seed = row
         used[row] = True
         take = min(int(lengths[row] - done[row]), room - offset)
         pieces.append((row, done[row], take, sequence, offset))
@@ -103,13 +117,11 @@ def pack(lengths: np.ndarray, index: Index, window: int) -> np.ndarray:
         pending = row if done[row] < lengths[row] else -1
         if offset == room:
             sequence, offset = sequence + 1, 0
-        elif fresh:
-            queue = index.neighbours(row, used, 4 + 2 * (room - offset) // usual)[::-1].tolist()
     return np.array(pieces, np.int64).reshape(-1, 5)
 
 
 def _token_weights(tokens: DataFrame) -> tuple[np.ndarray, float]:
-    """Inverse document frequency of each token over the whole corpus, 0 for common ones; mean length.
+    """Inverse document frequency of each token over the whole corpus; mean length.
 
     The result has as many rows as the vocabulary has entries at most.
     """
@@ -139,8 +151,7 @@ def _token_weights(tokens: DataFrame) -> tuple[np.ndarray, float]:
     total, documents = int(counts.get(-2, 0)), int(counts.get(-1, 0))
     counts = counts[counts.index >= 0]
     weights = np.zeros(1 << 16)
-    weights[counts.index] = np.where(counts <= max(1, COMMON * documents),
-                                     np.log1p((documents - counts + 0.5) / (counts + 0.5)), 0.0)
+    weights[counts.index] = np.log1p((documents - counts + 0.5) / (counts + 0.5))
     return weights, total / max(1, documents)
 
 

@@ -141,6 +141,22 @@ def test_packing_holds_each_token_once(spark, documents):
     assert whole <= set(want)
 
 
+def _subject_shares(pieces, subjects):
+    """Mean share of a window's tokens that its main subject has; `doc_id` modulo `subjects` is the subject."""
+    windows = defaultdict(Counter)
+    for r in pieces.collect():
+        windows[r["sequence_id"]][r["doc_id"] % subjects] += r["length"]
+    return np.mean([max(own.values()) / sum(own.values()) for own in windows.values()])
+
+
+def test_packing_finds_relatives_by_common_words(spark):
+    """Each subject has half of the documents, so all of its words are common."""
+    words = ["river water boat fish lake rain".split(), "music piano song dance drum choir".split()]
+    rows = [(i, " ".join(words[i % 2] * 3)) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
+    assert _subject_shares(packing.pack_documents(docs, vocabulary(packing.VOCABULARY), window=256), 2) > 0.9
+
+
 def test_training_shards_read_back_in_order(spark, documents, tmp_path):
     sequences = training_order.training_sequences(documents, vocabulary(training_order.VOCABULARY), 64, shard_sequences=100)
     rows = {r["slot"]: bytes(r["tokens"]) for r in sequences.collect()}
