@@ -1,13 +1,15 @@
 """Pack documents into training windows next to documents on the same subject.
 
-Each task reads a shard of the tokenized documents and builds a BM25 index of it. A window begins with the
-first document not yet used, and the index returns its best unused neighbours by all of its tokens, which fill
-the window in that order. The last one is cut where the window ends, and what is left of it begins the next window. Document
-frequencies are those of the whole corpus.
+The tokenized documents are ordered by subject, which their heaviest tokens name, and cut into shards, so that
+related documents from the whole corpus meet. Each task reads a shard and builds a BM25 index of it. A window
+begins with the first document not yet used, and the index returns its best unused neighbours by all of its
+tokens, which fill the window in that order. The last one is cut where the window ends, and what is left of it
+begins the next window. Document frequencies are those of the whole corpus.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +26,9 @@ END = 2
 VOCABULARY = "word_bpe_49k.json"
 #: Tokens of a shard: what a task holds and indexes at a time.
 SHARD_TOKENS = 8_000_000
+#: Documents that hold a token which can name a subject, as a share of a shard's documents, at least. Rarer
+#: tokens would gather too few.
+SUBJECT = 1 / 4
 #: BM25's usual constants.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 #: A token in more than this share of a shard's documents has a score for each of them laid out in a row.
@@ -120,8 +125,8 @@ def pack(lengths: np.ndarray, index: Index, window: int) -> np.ndarray:
     return np.array(pieces, np.int64).reshape(-1, 5)
 
 
-def _token_weights(tokens: DataFrame) -> tuple[np.ndarray, float]:
-    """Inverse document frequency of each token over the whole corpus; mean length.
+def _token_weights(tokens: DataFrame) -> tuple[np.ndarray, np.ndarray, int, int]:
+    """Inverse document frequency and document count of each token over the whole corpus; all documents and tokens.
 
     The result has as many rows as the vocabulary has entries at most.
     """
@@ -150,9 +155,35 @@ def _token_weights(tokens: DataFrame) -> tuple[np.ndarray, float]:
         .groupBy("token").agg(F.sum("documents").alias("documents")).toPandas().set_index("token").documents
     total, documents = int(counts.get(-2, 0)), int(counts.get(-1, 0))
     counts = counts[counts.index >= 0]
-    weights = np.zeros(1 << 16)
+    weights, held = np.zeros(1 << 16), np.zeros(1 << 16, np.int64)
+    held[counts.index] = counts
     weights[counts.index] = np.log1p((documents - counts + 0.5) / (counts + 0.5))
-    return weights, total / max(1, documents)
+    return weights, held, documents, total
+
+
+def _by_subject(tokens: DataFrame, weights: np.ndarray, mean_length: float, shards: int) -> DataFrame:
+    """`tokens` in `shards` parts, ordered by the two heaviest of those tokens that have a weight here.
+
+    A subject too large for one part goes on in the next, in the order of the files.
+    """
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = TaskContext.get().partitionId() << 40
+        for batch in batches:
+            for a in range(0, batch.num_rows, 500):
+                part = batch.slice(a, 500)
+                row, token, score = postings(*binary_values(part.column("tokens")), weights, mean_length)
+                token = token[np.lexsort((token, -score, row))].astype(np.int32)
+                ends = np.cumsum(np.bincount(row, minlength=part.num_rows))
+                first = np.concatenate([[0], ends[:-1]])
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array(token[first]), pa.array(token[np.minimum(first + 1, ends - 1)]),
+                     pa.array(place + np.arange(part.num_rows))], [*part.schema.names, "subject", "detail", "place"])
+                place += part.num_rows
+
+    kind = tokens.schema["doc_id"].dataType.simpleString()
+    order = ["subject", "detail", "place"]
+    return tokens.mapInArrow(name, f"doc_id {kind}, tokens binary, subject int, detail int, place bigint") \
+        .repartitionByRange(shards, *order).sortWithinPartitions(*order).select("doc_id", "tokens")
 
 
 def pack_documents(docs: DataFrame, vocabulary_path: str, window: int = WINDOW, end: int = END) -> DataFrame:
@@ -166,7 +197,12 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, window: int = WINDOW,
     kind = docs.schema["doc_id"].dataType.simpleString()
     tokens = stored(docs.select("doc_id", "text").mapInArrow(
         token_batches(vocabulary_path, end), f"doc_id {kind}, tokens binary"), "document-tokens", "zstd")
-    model = docs.sparkSession.sparkContext.broadcast(_token_weights(tokens))
+    weights, held, documents, total = _token_weights(tokens)
+    mean_length = total / max(1, documents)
+    # A few parts more than full shards, so that one a little larger than others is not broken in two.
+    parts = max(1, math.ceil(1.25 * total / SHARD_TOKENS))
+    naming = np.where(held >= SUBJECT * documents / parts, weights, 0.0)
+    model = docs.sparkSession.sparkContext.broadcast((weights, mean_length))
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         held, size = [], 0
@@ -198,7 +234,7 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, window: int = WINDOW,
                     ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
             sequence += int(pieces[-1, 3]) + 1
 
-    return tokens.mapInArrow(fill, f"doc_id {kind}, start bigint, length bigint, doc_tokens bigint, "
+    return _by_subject(tokens, naming, mean_length, parts).mapInArrow(fill, f"doc_id {kind}, start bigint, length bigint, doc_tokens bigint, "
                              "sequence_id bigint, offset bigint, ids binary")
 
 

@@ -157,6 +157,15 @@ def test_packing_finds_relatives_by_common_words(spark):
     assert _subject_shares(packing.pack_documents(docs, vocabulary(packing.VOCABULARY), window=256), 2) > 0.9
 
 
+def test_packing_brings_distant_relatives_together(spark, monkeypatch):
+    """Subjects alternate in the file, and a shard holds a fraction of it."""
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 2000)
+    names = "river music bread horse paper stone garden winter".split()
+    rows = [(i, " ".join([names[i % 8]] * 19)) for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
+    assert _subject_shares(packing.pack_documents(docs, vocabulary(packing.VOCABULARY), window=512), 8) > 0.8
+
+
 def test_training_shards_read_back_in_order(spark, documents, tmp_path):
     sequences = training_order.training_sequences(documents, vocabulary(training_order.VOCABULARY), 64, shard_sequences=100)
     rows = {r["slot"]: bytes(r["tokens"]) for r in sequences.collect()}
