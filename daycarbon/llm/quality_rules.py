@@ -19,7 +19,7 @@ from daycarbon.llm.statistics import keep_rows, shares, text_counts
 from daycarbon.llm.tables import read, stored
 
 TREES, SAMPLE, DEPTH, SEED = 100, 256, 8, 5
-#: The forest grows from about this many good documents at most, drawn by a hash of the text.
+#: The forest grows from about this many good documents at most, drawn by a hash of id and text.
 FOREST_ROWS = 20_000
 #: Dropping one good document costs as much as keeping this many bad ones.
 COST_OF_GOOD = 30.0
@@ -101,7 +101,7 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     labelled = labelled_rows(counts, labels, "quality").where(~failed)
     good = labelled.where("label = 1")
     part = min(1.0, FOREST_ROWS / max(1, good.count()))
-    rows = good.where(F.pmod(F.xxhash64("text_key", F.lit(SEED)), F.lit(1_000_000)) < part * 1_000_000) \
+    rows = good.where(F.pmod(F.xxhash64("id", "text_key", F.lit(SEED)), F.lit(1_000_000)) < part * 1_000_000) \
         .select(*shares()).toPandas().to_numpy()
     verdict, path = F.lit(True), F.lit(None).cast("double")
     if len(rows):

@@ -24,7 +24,7 @@ from daycarbon.llm.words import BYTE_VALUE, STEP, Words, distinct, mix, slices
 #: the labels apart are stored, so there can be many, which keeps rare words from sharing one with an
 #: insult.
 BUCKETS, FACTORS, LETTERS = 1 << 31, 4, 4
-#: The model learns from about this many labelled documents at most, drawn by a hash of the text.
+#: The model learns from about this many labelled documents at most, drawn by a hash of id and text.
 TRAINING_ROWS = 10_000
 EPOCHS, BATCH, RATE, SHRINK, SEED = 6, 32, 0.05, 1e-3, 3
 #: Texts seen in training, repeats included, at least.
@@ -142,14 +142,14 @@ def _term_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def fit_toxicity(labelled: DataFrame) -> FactorizationMachine:
-    """Learn from rows of (text_key, text, label). Without rows of both labels all scores are their label
+    """Learn from rows of (id, text_key, text, label). Without rows of both labels all scores are their label
     (0 for an empty table)."""
     seen = {row["label"]: row["count"] for row in labelled.groupBy("label").count().collect()}
     if len(seen) < 2:
         return FactorizationMachine(20.0 if 1 in seen else -20.0, np.zeros(0, np.int32), np.zeros(0),
                                     np.zeros((0, FACTORS)))
     part = min(1.0, TRAINING_ROWS / sum(seen.values()))
-    rows = labelled.where(F.pmod(F.xxhash64("text_key", F.lit(SEED)), F.lit(1_000_000)) < part * 1_000_000) \
+    rows = labelled.where(F.pmod(F.xxhash64("id", "text_key", F.lit(SEED)), F.lit(1_000_000)) < part * 1_000_000) \
         .select("label", "text").mapInArrow(_term_batches, "label int, terms array<int>").toArrow()
     listed = rows.column("terms").combine_chunks()
     order = np.lexsort([np.add.reduceat(np.append(listed.flatten().to_numpy().astype(np.int64), 0),
@@ -170,7 +170,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None
     source = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_key"), "text")
     labelled = labelled_rows(source, labels, "toxic")
     labelled = stored((labelled if learn_from is None else labelled.where(learn_from))
-                      .select("text_key", "text", "label"), "toxicity-training")
+                      .select("id", "text_key", "text", "label"), "toxicity-training")
     model = docs.sparkSession.sparkContext.broadcast(fit_toxicity(labelled))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -104,6 +104,22 @@ def test_classifiers_on_held_out_documents(spark, data_dir):
         assert held.selectExpr(f"avg(cast(predicted = {label} as int)) as right").first()["right"] >= least
 
 
+def test_copies_are_drawn_one_by_one(spark, monkeypatch):
+    """Many copies of a text neither fill the bounded training samples nor stay out of them together."""
+    drawn = []
+    monkeypatch.setattr(toxicity, "TRAINING_ROWS", 200)
+    monkeypatch.setattr(toxicity, "fit", lambda buckets, starts, labels: drawn.append(len(labels)))
+    toxicity.fit_toxicity(spark.range(2000).selectExpr(
+        "id", "id % 2 as text_key", "if(id % 2 = 0, 'one text', 'another text') as text", "cast(id % 2 as int) as label"))
+    monkeypatch.setattr(quality_rules, "FOREST_ROWS", 200)
+    grow = quality_rules.grow_forest
+    monkeypatch.setattr(quality_rules, "grow_forest", lambda rows: drawn.append(len(rows)) or grow(rows))
+    text = " ".join(f"word{i}" for i in range(60))
+    docs = spark.range(2000).selectExpr("id as doc_id", f"'{text}' as text")
+    quality_rules.judge_documents(docs, docs.selectExpr("doc_id", "1 as quality"))
+    assert len(drawn) == 2 and all(100 < n < 300 for n in drawn)
+
+
 def test_factorization_machine_learns_a_pair_of_terms():
     """Either term alone is harmless, both together are not: no sum of weights tells these apart."""
     sets = [[1], [2], [1, 2], [3]] * 400
