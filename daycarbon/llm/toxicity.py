@@ -24,15 +24,16 @@ from daycarbon.llm.words import BYTE_VALUE, STEP, Words, distinct, mix, slices
 #: the labels apart are stored, so there can be many, which keeps rare words from sharing one with an
 #: insult.
 BUCKETS, FACTORS, LETTERS = 1 << 31, 4, 4
-#: The model learns from about this many labelled documents at most, drawn by a hash of id and text.
+#: The model learns from about this many labelled documents at most, drawn by a hash of id and text. Half of
+#: them have the rarer label, if there are so many.
 TRAINING_ROWS = 10_000
 EPOCHS, BATCH, RATE, SHRINK, SEED = 6, 32, 0.05, 1e-3, 3
 #: Texts seen in training, repeats included, at least.
 LEAST_STEPS = 20_000
 #: A term is used if it stands in `SEEN` texts or more and its share of label 1 differs from that of all
 #: texts by this many standard deviations.
-SEEN = 4
-SURPRISE = 5.0
+SEEN = 3
+SURPRISE = 2.5
 
 #: Everything in ASCII that is neither letter nor digit ends a term.
 BREAKS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
@@ -141,23 +142,38 @@ def _term_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             [batch.column("label"), pa.ListArray.from_arrays(starts.astype(np.int32), buckets)], ["label", "terms"])
 
 
-def fit_toxicity(labelled: DataFrame) -> FactorizationMachine:
-    """Learn from rows of (id, text_key, text, label). Without rows of both labels all scores are their label
-    (0 for an empty table)."""
+def draw_rows(labelled: DataFrame) -> tuple[DataFrame, dict[int, float]]:
+    """The rows (id, text_key, label) to learn from, and the share of each label's rows that they are."""
     seen = {row["label"]: row["count"] for row in labelled.groupBy("label").count().collect()}
-    if len(seen) < 2:
-        return FactorizationMachine(20.0 if 1 in seen else -20.0, np.zeros(0, np.int32), np.zeros(0),
+    rarer = min(seen.values(), default=0) if len(seen) > 1 else 0
+    room = {label: max(TRAINING_ROWS / 2, TRAINING_ROWS - (rarer if rows > rarer else 0)) for label, rows in seen.items()}
+    share = {label: min(1.0, room[label] / rows) for label, rows in seen.items()}
+    limit = F.when(F.col("label") == 1, share.get(1, 1.0)).otherwise(share.get(0, 1.0)) * 1_000_000
+    return labelled.where(F.pmod(F.xxhash64("id", "text_key", F.lit(SEED)), F.lit(1_000_000)) < limit), share
+
+
+def fit_toxicity(docs: DataFrame, labelled: DataFrame) -> FactorizationMachine:
+    """Learn from `docs` (id, text_key, text) as `labelled` (id, text_key, label, each row once) marks them.
+
+    Only the texts drawn leave their place. Without rows of both labels all scores are their label (0 for an
+    empty table).
+    """
+    drawn, share = draw_rows(labelled)
+    if len(share) < 2:
+        return FactorizationMachine(20.0 if 1 in share else -20.0, np.zeros(0, np.int32), np.zeros(0),
                                     np.zeros((0, FACTORS)))
-    part = min(1.0, TRAINING_ROWS / sum(seen.values()))
-    rows = labelled.where(F.pmod(F.xxhash64("id", "text_key", F.lit(SEED)), F.lit(1_000_000)) < part * 1_000_000) \
+    rows = docs.join(stored(drawn, "toxicity-sample"), ["id", "text_key"]).dropDuplicates(["id", "text_key"]) \
         .select("label", "text").mapInArrow(_term_batches, "label int, terms array<int>").toArrow()
     listed = rows.column("terms").combine_chunks()
     order = np.lexsort([np.add.reduceat(np.append(listed.flatten().to_numpy().astype(np.int64), 0),
                                         listed.offsets.to_numpy()[:-1]), listed.value_lengths().to_numpy()])
     listed = listed.take(pa.array(order))
     lengths = listed.value_lengths().to_numpy()
-    return fit(listed.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lengths)]),
-               rows.column("label").to_numpy()[order].astype(float))
+    model = fit(listed.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lengths)]),
+                rows.column("label").to_numpy()[order].astype(float))
+    # Scores are for the labels as common as they are, not as drawn.
+    model.bias += float(np.log(share[0] / share[1]))
+    return model
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None) -> DataFrame:
@@ -168,10 +184,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None
     any known term.
     """
     source = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_key"), "text")
-    labelled = labelled_rows(source, labels, "toxic")
+    labelled = labelled_rows(source.select("id", "text_key"), labels, "toxic")
     labelled = stored((labelled if learn_from is None else labelled.where(learn_from))
-                      .select("id", "text_key", "text", "label"), "toxicity-training")
-    model = docs.sparkSession.sparkContext.broadcast(fit_toxicity(labelled))
+                      .select("id", "text_key", "label").distinct(), "toxicity-labels")
+    model = docs.sparkSession.sparkContext.broadcast(fit_toxicity(source, labelled))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

@@ -108,9 +108,11 @@ def test_copies_are_drawn_one_by_one(spark, monkeypatch):
     """Many copies of a text neither fill the bounded training samples nor stay out of them together."""
     drawn = []
     monkeypatch.setattr(toxicity, "TRAINING_ROWS", 200)
-    monkeypatch.setattr(toxicity, "fit", lambda buckets, starts, labels: drawn.append(len(labels)))
-    toxicity.fit_toxicity(spark.range(2000).selectExpr(
-        "id", "id % 2 as text_key", "if(id % 2 = 0, 'one text', 'another text') as text", "cast(id % 2 as int) as label"))
+    fit = toxicity.fit
+    monkeypatch.setattr(toxicity, "fit", lambda buckets, starts, labels: drawn.append(len(labels)) or fit(buckets, starts, labels))
+    rows = spark.range(2000).selectExpr(
+        "id", "id % 2 as text_key", "if(id % 2 = 0, 'one text', 'another text') as text", "cast(id % 2 as int) as label")
+    toxicity.fit_toxicity(rows.drop("label"), rows.drop("text"))
     monkeypatch.setattr(quality_rules, "FOREST_ROWS", 200)
     grow = quality_rules.grow_forest
     monkeypatch.setattr(quality_rules, "grow_forest", lambda rows: drawn.append(len(rows)) or grow(rows))
@@ -120,16 +122,20 @@ def test_copies_are_drawn_one_by_one(spark, monkeypatch):
     assert len(drawn) == 2 and all(100 < n < 300 for n in drawn)
 
 
+def test_rare_toxic_rows_fill_half_of_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TRAINING_ROWS", 200)
+    rows = spark.range(20_000).selectExpr("id", "id as text_key", "if(id % 200 = 0, 1, 0) as label")
+    drawn, share = toxicity.draw_rows(rows)
+    counts = Counter(r["label"] for r in drawn.collect())
+    assert counts[1] == 100 and share[1] == 1 and 60 < counts[0] < 140
+
+
 def test_factorization_machine_learns_a_pair_of_terms():
     """Either term alone is harmless, both together are not: no sum of weights tells these apart."""
     sets = [[1], [2], [1, 2], [3]] * 400
     starts = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
     labels = np.array([len(s) == 2 for s in sets], float)
-    surprise, toxicity.SURPRISE = toxicity.SURPRISE, 0.0
-    try:
-        model = toxicity.fit(np.concatenate(sets).astype(np.int32), starts, labels)
-    finally:
-        toxicity.SURPRISE = surprise
+    model = toxicity.fit(np.concatenate(sets).astype(np.int32), starts, labels)
     scores = model.probability(*model.find(np.concatenate(sets[:4]).astype(np.int32), starts[:5]))
     assert scores[2] > 0.5 > max(scores[0], scores[1], scores[3])
 
