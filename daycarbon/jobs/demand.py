@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from daycarbon import config
 from daycarbon.jobs._common import model
 from daycarbon.operators import demand as D
 from daycarbon.operators import emissions as E
+from daycarbon.operators import inventory as I
 from daycarbon.operators.curve_fit import fit_piecewise_curve
 from daycarbon.plans.coefficients import refresh_coefficients as publish_coefficients
 from daycarbon.plans.daily import run_daily_emissions
-from daycarbon.session import new_run_folder
+from daycarbon.session import new_run_folder, shared_folder
 from daycarbon.sources.tables import Tables
 
 
@@ -77,20 +81,27 @@ def department_daily_emissions(spark: SparkSession, base_path: str) -> DataFrame
 
 def area_dictionary(spark: SparkSession, base_path: str) -> DataFrame:
     """Departments, groupings and areas of the export."""
-    return E.area_dictionary(model(spark, base_path).export)
+    return E.area_dictionary(model(spark, base_path).export_keys)
 
 
 def category_dictionary(spark: SparkSession, base_path: str) -> DataFrame:
     """Pollutant, usage and energy codes of the export with their labels."""
-    return E.category_dictionary(model(spark, base_path).export)
+    return E.category_dictionary(model(spark, base_path).export_keys)
+
 
+def daily_emissions(spark: SparkSession, base_path: str, target: str | None = None,
+                    coefficients: str | None = None) -> DataFrame:
+    """The daily job: forecast weather to the published export.
 
-def daily_emissions(spark: SparkSession, base_path: str) -> DataFrame:
-    """The daily job: refresh coefficients, then forecast weather to the published export."""
-    tables = Tables(spark, base_path)
-    run = new_run_folder(spark, "daily")
-    publish_coefficients(model(spark, base_path), f"{run}/coefficients").collect()
-    return run_daily_emissions(tables, f"{run}/coefficients", f"{run}/daily")["export"]
+    Each run adds a version to `target`, by default a folder of the shared one that belongs to `base_path`.
+    `coefficients` names published coefficient tables; without them they are refreshed first.
+    """
+    if coefficients is None:
+        coefficients = f"{new_run_folder(spark, 'coefficients')}/tables"
+        publish_coefficients(model(spark, base_path), coefficients).collect()
+    if target is None:
+        target = f"{shared_folder(spark)}/daycarbon/daily_emissions/{uuid.uuid5(uuid.NAMESPACE_URL, base_path).hex}"
+    return run_daily_emissions(Tables(spark, base_path), coefficients, target)["export"]
 
 
 def backcast_emissions(spark: SparkSession, base_path: str) -> DataFrame:
@@ -107,6 +118,13 @@ def backcast_emissions(spark: SparkSession, base_path: str) -> DataFrame:
     return spark.read.parquet(f"{run}/emissions")
 
 
+def daily_inventory_emissions(spark: SparkSession, base_path: str) -> DataFrame:
+    """The yearly residential inventory spread over its days by modelled consumption."""
+    m = model(spark, base_path)
+    totals = I.residential_totals(m.t.inventory, *I.year_window(m.latest, config.INVENTORY_YEARS))
+    return E.spread_over_days(totals, m.backcast_consumption)
+
+
 def fit_demand_curve(spark: SparkSession, base_path: str) -> DataFrame:
     """Fit the piecewise daily demand curve from metered regional load and observed weather.
 

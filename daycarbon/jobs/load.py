@@ -11,7 +11,6 @@ from daycarbon.functions import ntz
 from daycarbon.operators import load as L
 from daycarbon.plans import load_tables as LT
 from daycarbon.session import new_run_folder
-from daycarbon.sources.pages import feed_readings, split_feed_pages
 from daycarbon.sources.pages import read_load_pages as read_pages
 from daycarbon.sources.tables import Tables
 
@@ -61,6 +60,11 @@ def load_completeness(spark: SparkSession, base_path: str) -> DataFrame:
     return L.load_completeness(model(spark, base_path).readings)
 
 
+def load_revision_profile(spark: SparkSession, base_path: str) -> DataFrame:
+    """How often, how late and by how much each day's metered load was revised, per zone."""
+    return L.revision_profile(Tables(spark, base_path).load_records)
+
+
 def upsert_load_readings(spark: SparkSession, base_path: str) -> DataFrame:
     """Merge the records fetched from the cutoff on into the table built from earlier ones.
 
@@ -102,9 +106,7 @@ def read_load_pages(spark: SparkSession, base_path: str) -> DataFrame:
 def load_feed_pages(spark: SparkSession, base_path: str) -> DataFrame:
     """Build the readings table from landed feed pages; unreadable pages are stored apart by page_id."""
     run = new_run_folder(spark, "feed_pages")
-    readable, unreadable = split_feed_pages(Tables(spark, base_path).load_pages)
-    unreadable.select("page_id", "fetched_at").distinct().write.parquet(f"{run}/unreadable_pages")
-    LT.upsert_into_readings(spark, f"{run}/readings", feed_readings(readable), f"{run}/staging")
+    LT.merge_feed_pages(Tables(spark, base_path).load_pages, run)
     return LT.read_readings(spark, f"{run}/readings")
 
 

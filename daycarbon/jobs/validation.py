@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daycarbon import config
 from daycarbon.jobs._common import model
 from daycarbon.operators import validation as V
+from daycarbon.operators.demand import regional_curve
+from daycarbon.operators.emissions import count_factors
 from daycarbon.sources.tables import Tables
 
 
@@ -18,7 +21,26 @@ def compare_annual_consumption(spark: SparkSession, base_path: str) -> DataFrame
 def compare_annual_emissions(spark: SparkSession, base_path: str) -> DataFrame:
     """Yearly modelled zone emissions against the inventory of member areas."""
     m = model(spark, base_path)
-    return V.compare_annual_emissions(m.zone_emissions_history, m.t.inventory, m.t.zone_membership)
+    return V.compare_annual_emissions(m.zone_emissions_history, m.t.inventory, m.t.zone_membership, m.latest)
+
+
+def compare_annual_seasonal(spark: SparkSession, base_path: str) -> DataFrame:
+    """Yearly zone consumption by the seasonal method, under observed weather, against the inventory."""
+    m = model(spark, base_path)
+    return V.compare_annual_seasonal(m.seasonal_history, m.t.inventory, m.t.zone_membership, m.t.usage_labels,
+                                     m.t.energy_labels, m.latest)
+
+
+def validation_report(spark: SparkSession, base_path: str) -> DataFrame:
+    """Yearly fit of the back-cast to the inventory per area, department and region, per usage and over all."""
+    return V.validation_report(model(spark, base_path).compare_annual_consumption)
+
+
+def forecast_accuracy(spark: SparkSession, base_path: str) -> DataFrame:
+    """Errors of forecast temperatures and of the demand estimated from them, per forecast lead."""
+    m = model(spark, base_path)
+    return V.forecast_accuracy(m.t.forecast_readings, m.observed_daily, m.consumption_shares,
+                               regional_curve(m.t.demand_curves))
 
 
 def compare_day(spark: SparkSession, base_path: str) -> DataFrame:
@@ -56,6 +78,21 @@ def check_energy_balance(spark: SparkSession, base_path: str) -> DataFrame:
     return V.check_energy_balance(model(spark, base_path).applied_forecast)
 
 
+def check_emission_balance(spark: SparkSession, base_path: str) -> DataFrame:
+    """Metered electricity that reaches the emissions, against the input, per zone, day and pollutant."""
+    m = model(spark, base_path)
+    return V.check_emission_balance(m.applied_forecast, m.zone_emission_factors)
+
+
+def check_factor_keys(spark: SparkSession, base_path: str) -> DataFrame:
+    """Modelled energy use that gets no emissions of a pollutant, or counts several times, by its factors."""
+    m = model(spark, base_path)
+    used = m.daily_consumption.groupBy("area_id", "usage_id", "energy_id").agg(
+        F.count_distinct("date").alias("n_days"), F.sum("consumption_mwh").alias("consumption_mwh"))
+    return count_factors(used, m.residential_factors).select(
+        "area_id", "pollutant_id", "usage_id", "energy_id", "n_factors", "n_days", "consumption_mwh")
+
+
 def factor_variability(spark: SparkSession, base_path: str) -> DataFrame:
     """Distinct positive factor values per pollutant, usage and energy."""
     return V.factor_variability(model(spark, base_path).emission_factors)

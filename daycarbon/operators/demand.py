@@ -7,7 +7,7 @@ literal expression; per-weekday curves are joined on the weekday (never a cross
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daycarbon import config
@@ -42,13 +42,17 @@ def curve_parameters(curves: DataFrame, curve_name: str):
     return row
 
 
+def regional_curve(curves: DataFrame, curve_name: str = config.CURVE_RESIDENTIAL) -> Column:
+    """The region's daily demand as an expression of the column `temperature`."""
+    c = curve_parameters(curves, curve_name)
+    return literal_piecewise_curve("temperature", c["lo"], c["hi"], c["cold"], c["middle"], c["hot"])
+
+
 def estimate_demand(daily: DataFrame, shares: DataFrame, curves: DataFrame,
                     curve_name: str = config.CURVE_RESIDENTIAL) -> DataFrame:
     """Daily demand = f(daily mean temperature) x area share, with one regional curve."""
-    c = curve_parameters(curves, curve_name)
-    f = literal_piecewise_curve("temperature", c["lo"], c["hi"], c["cold"], c["middle"], c["hot"])
     return (daily.join(shares.select("area_id", "share"), "area_id")
-            .withColumn("demand_mwh", f * F.col("share"))
+            .withColumn("demand_mwh", regional_curve(curves, curve_name) * F.col("share"))
             .select(*DEMAND_COLUMNS))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daycarbon import config
@@ -52,6 +52,28 @@ def emissions_from_profile(decomposed: DataFrame, profile: DataFrame, factors: D
             .select(*EMISSION_COLUMNS))
 
 
+def emission_keys(areas: DataFrame, profile: DataFrame, factors: DataFrame,
+                  pollutants: Sequence[int] | None = config.REPORTED_POLLUTANTS) -> DataFrame:
+    """Distinct (area_id, usage_id, energy_id, pollutant_id) of the emissions of `areas`, without their days."""
+    keys = ["area_id", "usage_id", "energy_id"]
+    return (profile.select(*keys).join(reported_factors(factors, pollutants).select(*keys, "pollutant_id"), keys)
+            .join(areas.select("area_id"), "area_id", "left_semi").distinct())
+
+
+def count_factors(used: DataFrame, factors: DataFrame,
+                  pollutants: Sequence[int] = config.REPORTED_POLLUTANTS) -> DataFrame:
+    """Rows of `used` (area_id, usage_id, energy_id, ...) for each pollutant that has not exactly one factor.
+
+    `n_factors` 0 means that the energy gets no emissions of the pollutant, 2 or more that it counts that often.
+    """
+    keys = ["area_id", "usage_id", "energy_id", "pollutant_id"]
+    known = (reported_factors(factors, pollutants).filter(F.col("factor").isNotNull())
+             .groupBy(*keys).agg(F.count(F.lit(1)).alias("n_factors")))
+    listed = F.array(*(F.lit(p).cast("bigint") for p in pollutants))
+    return (used.withColumn("pollutant_id", F.explode(listed)).join(known, keys, "left")
+            .withColumn("n_factors", F.coalesce("n_factors", F.lit(0).cast("bigint"))).filter("n_factors <> 1"))
+
+
 def export_emissions(emissions: DataFrame, area_versions: DataFrame, usage_labels: DataFrame,
                      energy_labels: DataFrame, pollutant_labels: DataFrame,
                      other_usages: Sequence[int] = config.OTHER_USAGES) -> DataFrame:
@@ -68,6 +90,13 @@ def export_emissions(emissions: DataFrame, area_versions: DataFrame, usage_label
     projected = emissions.select(*cols)
     is_cooling = F.col("usage_id") == config.USAGE_COOLING
     rows = projected.filter(~is_cooling).unionByName(projected.filter(is_cooling).distinct())
+    return label_emissions(rows, area_versions, usage_labels, energy_labels, pollutant_labels,
+                           other_usages).select(*EXPORT_COLUMNS)
+
+
+def label_emissions(rows: DataFrame, area_versions: DataFrame, usage_labels: DataFrame, energy_labels: DataFrame,
+                    pollutant_labels: DataFrame, other_usages: Sequence[int] = config.OTHER_USAGES) -> DataFrame:
+    """`rows` with the names of their area, pollutant, usage and energy as the export shows them."""
     versions = area_versions.select("area_id", "area_name", "group_code", "group_name").distinct()
     usage_name = (F.when(F.col("usage_id").isin(list(other_usages)), F.lit(config.OTHER_USAGE_LABEL))
                   .when(F.col("usage_id") == config.USAGE_HOT_WATER, F.lit(config.HOT_WATER_LABEL))
@@ -77,8 +106,27 @@ def export_emissions(emissions: DataFrame, area_versions: DataFrame, usage_label
             .join(energy_labels.dropDuplicates(["energy_id"]), "energy_id")
             .join(usage_labels.dropDuplicates(["usage_id"]), "usage_id", "left")
             .withColumn("department", department("area_id"))
-            .withColumn("usage_name", usage_name)
-            .select(*EXPORT_COLUMNS))
+            .withColumn("usage_name", usage_name))
+
+
+def spread_over_days(totals: DataFrame, consumption: DataFrame) -> DataFrame:
+    """Daily emissions that add up to the yearly `totals` (area, year, pollutant, usage, energy, total).
+
+    The days of a year weigh as the modelled consumption of the same usage and energy. A total without any
+    is spread evenly. The weights are made relative before the pollutants multiply the rows.
+    """
+    use = ["area_id", "year", "usage_id", "energy_id"]
+    days = (consumption.groupBy("date", "area_id", "usage_id", "energy_id")
+            .agg(F.coalesce(F.sum("consumption_mwh"), F.lit(0.0)).alias("weight")).withColumn("year", F.year("date"))
+            .withColumn("whole", F.sum("weight").over(Window.partitionBy(*use))).filter("whole <> 0"))
+    columns = ["date", "area_id", "pollutant_id", "usage_id", "energy_id", "emission_kg", "modelled"]
+    modelled = (days.join(totals, use).withColumn("emission_kg", F.col("total") * F.col("weight") / F.col("whole"))
+                .withColumn("modelled", F.lit(True)))
+    first, last = F.make_date("year", F.lit(1), F.lit(1)), F.make_date("year", F.lit(12), F.lit(31))
+    even = (totals.join(days.select(*use).distinct(), use, "left_anti")
+            .withColumn("emission_kg", F.col("total") / (F.date_diff(last, first) + 1))
+            .withColumn("date", F.explode(F.sequence(first, last))).withColumn("modelled", F.lit(False)))
+    return modelled.select(*columns).unionByName(even.select(*columns))
 
 
 def department_totals(export: DataFrame) -> DataFrame:
@@ -94,11 +142,11 @@ def department_totals(export: DataFrame) -> DataFrame:
 
 
 def area_dictionary(export: DataFrame) -> DataFrame:
-    """Distinct departments, groupings and areas of the export."""
+    """Distinct departments, groupings and areas of labelled rows, of the export or of its keys alone."""
     return export.select("department", "group_code", "group_name", "area_id", "area_name").distinct()
 
 
 def category_dictionary(export: DataFrame) -> DataFrame:
-    """Distinct pollutant, usage and energy codes of the export with their labels."""
+    """Distinct pollutant, usage and energy codes of labelled rows with their labels."""
     return export.select("pollutant_id", "pollutant_name", "usage_id", "usage_name",
                          "energy_id", "energy_name").distinct()

@@ -39,6 +39,16 @@ def in_scope(inventory: DataFrame,
     return inventory.filter((F.col("scope2_flag") == scope_flag) & in_departments("area_id", departments))
 
 
+def yearly_sums(inventory: DataFrame) -> DataFrame:
+    """In-scope inventory summed per area, year, sector, usage, energy and pollutant, with the inventory's columns.
+
+    Every coefficient is made of such sums, so operators give the same results on this small table.
+    """
+    return (in_scope(inventory)
+            .groupBy("area_id", "year", "sector_id", "usage_id", "energy_id", "pollutant_id", "scope2_flag")
+            .agg(F.sum("value").alias("value")))
+
+
 def year_window(latest: int, n_years: int) -> tuple[int, int]:
     return latest - n_years + 1, latest
 
@@ -94,6 +104,15 @@ def inventory_totals(inventory: DataFrame, sector_labels: DataFrame, usage_label
                     "value"))
 
 
+def residential_totals(inventory: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """Yearly residential totals of the reported pollutants per area, usage and energy; NULL totals are left out."""
+    return (in_scope(inventory)
+            .filter((F.col("sector_id") == config.SECTOR_RESIDENTIAL) & F.col("year").between(first_year, last_year)
+                    & F.col("pollutant_id").isin(list(config.REPORTED_POLLUTANTS)))
+            .groupBy("area_id", "year", "pollutant_id", "usage_id", "energy_id").agg(F.sum("value").alias("total"))
+            .filter(F.col("total").isNotNull()))
+
+
 # --- shares -------------------------------------------------------------------------------------
 
 def _with_share(totals: DataFrame, value: str = "consumption_mwh") -> DataFrame:
@@ -247,8 +266,12 @@ def emission_factors(inventory: DataFrame, latest: int, pollutant_labels: DataFr
     rows = keep_known_codes(rows, pollutant_id=pollutant_labels)
     totals = (rows.groupBy("area_id", "pollutant_id", "usage_id", "energy_id")
               .agg(F.sum("value").alias("emission_kg")))
+    return _over_energy_total(totals, ["area_id", "usage_id", "energy_id"], pollutant_labels)
+
+
+def _over_energy_total(totals: DataFrame, group: Sequence[str], pollutant_labels: DataFrame) -> DataFrame:
     is_energy = F.col("pollutant_id") == config.POLLUTANT_ENERGY
-    w = Window.partitionBy("area_id", "usage_id", "energy_id")
+    w = Window.partitionBy(*group)
     factors = (totals
                .withColumn("consumption_mwh", F.sum(F.when(is_energy, F.col("emission_kg"))).over(w))
                .withColumn("has_energy", F.max(is_energy).over(w))
@@ -258,15 +281,24 @@ def emission_factors(inventory: DataFrame, latest: int, pollutant_labels: DataFr
             .select(*FACTOR_COLUMNS))
 
 
-def residential_factors(inventory: DataFrame, latest: int, pollutant_labels: DataFrame,
-                        all_sector_factors: DataFrame | None = None) -> DataFrame:
-    """Residential factors completed, as a set, with the all-sector factors of cooling."""
-    if all_sector_factors is None:
-        all_sector_factors = emission_factors(inventory, latest, pollutant_labels)
-    residential = emission_factors(inventory, latest, pollutant_labels,
-                                   sectors=(config.SECTOR_RESIDENTIAL,))
-    cooling = all_sector_factors.filter(F.col("usage_id") == config.USAGE_COOLING)
-    return residential.unionByName(cooling).distinct()
+def residential_factors(inventory: DataFrame, latest: int, pollutant_labels: DataFrame) -> DataFrame:
+    """Residential factors completed, as a set, with the all-sector factors of cooling.
+
+    Residential and other sectors are summed side by side. Where no other sector uses cooling, both factors
+    then come from the very same sum, so they are equal to the last digit and count once.
+    """
+    keys = ["area_id", "pollutant_id", "usage_id", "energy_id"]
+    residential = F.col("sector_id") == config.SECTOR_RESIDENTIAL
+    totals = (keep_known_codes(in_scope(inventory).filter(F.col("year") == latest), pollutant_id=pollutant_labels)
+              .groupBy(*keys).agg(F.sum(F.when(residential, F.col("value"))).alias("own"),
+                                  F.sum(F.when(~residential, F.col("value"))).alias("other"),
+                                  F.count_if(residential).alias("n_own")))
+    sides = F.array(F.struct((F.col("n_own") > 0).alias("used"), F.lit(True).alias("only_residential"),
+                             F.col("own").alias("emission_kg")),
+                    F.struct((F.col("usage_id") == config.USAGE_COOLING).alias("used"), F.lit(False).alias("only_residential"),
+                             F.coalesce(F.col("own") + F.col("other"), "own", "other").alias("emission_kg")))
+    return _over_energy_total(totals.select(*keys, F.inline(sides)).filter("used"),
+                              ["area_id", "usage_id", "energy_id", "only_residential"], pollutant_labels).distinct()
 
 
 def zone_emission_factors(factors: DataFrame, zone_membership: DataFrame) -> DataFrame:

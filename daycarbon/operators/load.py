@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daycarbon import config
-from daycarbon.functions import hour_of, matches_any_zone, round_half_away, round_half_even, zone_from_label
+from daycarbon.functions import hour_of, matches_any_zone, round_half_away, round_half_even, safe_ratio, zone_from_label
 
 CLEAN_COLUMNS = ["fetched_at", "ts", "date", "time", "zone_name", "group_code", "load_mw"]
 READING_COLUMNS = ["zone_name", "ts", "date", "time", "group_code", "load_mw"]
@@ -120,6 +120,30 @@ def load_completeness(readings: DataFrame, slots: int = config.SLOTS_PER_DAY) ->
                                         / F.lit(float(slots)), 2)))
 
 
+def revision_profile(records: DataFrame) -> DataFrame:
+    """How often, how late and by how much the slots of each zone and day were revised.
+
+    A revision is a load that differs from the one fetched before for the same slot. A slot has as many
+    records as fetches, so the window over it stays small however long the history is.
+    """
+    fetched = Window.partitionBy("zone_label", "slot_text").orderBy("fetched_at", "load")
+    values = (region_records(records).filter(F.col("load_mw").isNotNull())
+              .withColumn("load", F.col("load_mw").cast("bigint"))
+              .withColumn("change", F.col("load") - F.lag("load").over(fetched)))
+    revised = F.col("change") != 0
+    slots = (values.groupBy("zone_label", "slot_text", F.to_date("date_text").alias("date"))
+             .agg(F.count_if(revised).alias("n"), F.sum(F.abs("change")).alias("moved"),
+                  F.max(F.when(revised, F.abs("change"))).alias("most"), F.sum("change").alias("net"),
+                  F.max(F.when(revised, F.col("fetched_at"))).alias("last")))
+    return (slots.groupBy("date", F.col("zone_label").alias("zone_name"))
+            .agg(F.count(F.lit(1)).alias("n_slots"), F.count_if(F.col("n") > 0).alias("n_revised_slots"),
+                 F.sum("n").alias("n_revisions"), F.sum("moved").alias("moved"), F.max("most").alias("max_change_mw"),
+                 (F.coalesce(F.sum("net"), F.lit(0)) / F.lit(4.0)).alias("net_change_mwh"), F.max("last").alias("last"))
+            .select("date", "zone_name", zone_from_label("zone_name").alias("zone_id"), "n_slots", "n_revised_slots",
+                    "n_revisions", safe_ratio("moved", "n_revisions").alias("mean_change_mw"), "max_change_mw",
+                    "net_change_mwh", F.date_diff(F.to_date("last"), "date").alias("last_revision_days")))
+
+
 def upsert_readings(current: DataFrame, incoming: DataFrame, keys: Sequence[str] = ("zone_name", "ts"),
                     value: str = "load_mw") -> DataFrame:
     """Merge newer readings into the current ones by full key, marking insert, update or keep.

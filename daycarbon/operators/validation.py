@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daycarbon import config
-from daycarbon.operators.inventory import distinct_members, in_scope
-from daycarbon.functions import safe_ratio
+from daycarbon.functions import department, safe_ratio
+from daycarbon.operators.inventory import distinct_members, energy_rows, in_scope
+from daycarbon.operators.weather import forecast_sums
 
 
 def compare_annual(model: DataFrame, inventory_side: DataFrame, keys: Sequence[str],
@@ -35,14 +36,105 @@ def compare_annual_consumption(consumption: DataFrame, carved: DataFrame, usage_
                     "model_total", "inventory_total", "ratio"))
 
 
-def compare_annual_emissions(emissions: DataFrame, inventory: DataFrame,
-                             zone_membership: DataFrame) -> DataFrame:
-    """Yearly modelled zone emissions per pollutant against in-scope inventory of members."""
-    keys = ["zone_id", "pollutant_id", "year"]
-    model = emissions.withColumn("year", F.year("date"))
-    inv = in_scope(inventory).join(distinct_members(zone_membership), "area_id")
-    return (compare_annual(model, inv, keys, "emission_kg", "value", how="inner")
-            .select(*keys, "model_total", "inventory_total", "ratio"))
+def compare_annual_emissions(emissions: DataFrame, inventory: DataFrame, zone_membership: DataFrame,
+                             latest: int) -> DataFrame:
+    """Yearly modelled zone emissions per pollutant against the inventory of member areas, all sectors.
+
+    A year after the `latest` of the inventory is set against that one.
+    """
+    keys = ["zone_id", "pollutant_id", "inventory_year"]
+    model = (emissions.groupBy("zone_id", "pollutant_id", F.year("date").alias("year"))
+             .agg(F.sum("emission_kg").alias("model_total"))
+             .withColumn("inventory_year", F.least("year", F.lit(latest))))
+    inv = (in_scope(inventory).groupBy("area_id", "pollutant_id", F.col("year").alias("inventory_year"))
+           .agg(F.sum("value").alias("value")).join(distinct_members(zone_membership), "area_id")
+           .groupBy(*keys).agg(F.sum("value").alias("inventory_total")))
+    return (model.join(inv, keys).withColumn("ratio", safe_ratio("model_total", "inventory_total"))
+            .select("zone_id", "pollutant_id", "year", "inventory_year", "model_total", "inventory_total", "ratio"))
+
+
+def compare_annual_seasonal(allocated: DataFrame, inventory: DataFrame, zone_membership: DataFrame,
+                            usage_labels: DataFrame, energy_labels: DataFrame, latest: int) -> DataFrame:
+    """Yearly zone consumption of the seasonal method against the inventory of member areas, all sectors."""
+    keys = ["zone_id", "usage_id", "energy_id", "inventory_year"]
+    model = (allocated.groupBy("zone_id", "usage_id", "energy_id", F.year("date").alias("year"))
+             .agg(F.sum("consumption_mwh").alias("model_mwh"))
+             .withColumn("inventory_year", F.least("year", F.lit(latest))))
+    inv = (energy_rows(inventory, None, None, None)
+           .groupBy("area_id", "usage_id", "energy_id", F.col("year").alias("inventory_year"))
+           .agg(F.sum("value").alias("value")).join(distinct_members(zone_membership), "area_id")
+           .groupBy(*keys).agg(F.sum("value").alias("inventory_mwh")))
+    return (model.join(inv, keys).join(usage_labels.dropDuplicates(["usage_id"]), "usage_id")
+            .join(energy_labels.dropDuplicates(["energy_id"]), "energy_id")
+            .withColumn("ratio", safe_ratio("model_mwh", "inventory_mwh"))
+            .select("zone_id", "year", "inventory_year", "usage_id", "usage_name", "energy_id", "energy_name",
+                    "model_mwh", "inventory_mwh", "ratio"))
+
+
+def validation_report(comparison: DataFrame) -> DataFrame:
+    """Totals, ratio and errors of the yearly comparison per area, department and region, per usage and over all.
+
+    Errors are over the single compared rows, so they do not follow from the totals; all levels come from
+    one aggregation by grouping sets.
+    """
+    d = F.col("model_total") - F.col("inventory_total")
+    places = ["department", "area_id"]
+    levels = [["year", *places[:k], *usage] for k in range(3) for usage in ([], ["usage_id"])]
+    columns = ["year", *places, "usage_id"]
+    report = (comparison.withColumn("department", department("area_id"))
+              .groupingSets([[F.col(c) for c in level] for level in levels], *columns)
+              .agg(F.sum("model_total").alias("model"), F.sum("inventory_total").alias("inventory"),
+                   F.sqrt(F.avg(d * d)).alias("rmse"), F.avg(F.abs(d)).alias("mae"), F.count(d).alias("n_matched"),
+                   F.count(F.lit(1)).alias("n_rows"), F.grouping("department").alias("no_department"),
+                   F.grouping("area_id").alias("no_area")))
+    level = (F.when(F.col("no_area") == 0, "area").when(F.col("no_department") == 0, "department")
+             .otherwise("region"))
+    return report.select("year", level.alias("level"), F.coalesce("area_id", "department").alias("place_id"), "usage_id",
+                         F.col("model").alias("model_total"), F.col("inventory").alias("inventory_total"),
+                         safe_ratio("model", "inventory").alias("ratio"), "rmse", "mae", "n_matched", "n_rows")
+
+
+def check_emission_balance(applied: DataFrame, factors: DataFrame, pollutants: Sequence[int] = config.REPORTED_POLLUTANTS,
+                           tolerance: float = 1e-6) -> DataFrame:
+    """Metered electricity that reaches the emissions per zone, day and pollutant, against the input.
+
+    Which electric uses count is settled per zone and pollutant on the factors, before the join to the days.
+    A pollutant without factors in a zone covers nothing.
+    """
+    electric = F.col("energy_id") == config.ENERGY_ELECTRICITY
+    uses = (factors.filter(electric & F.col("pollutant_id").isin(list(pollutants)))
+            .groupBy("zone_id", "usage_id", "pollutant_id").agg(F.count(F.lit(1)).alias("times")))
+    covered = (applied.filter(electric).join(uses, ["zone_id", "usage_id"]).groupBy("date", "zone_id", "pollutant_id")
+               .agg(F.sum(F.col("consumption_mwh") * F.col("times")).alias("covered_mwh")))
+    days = (applied.groupBy("date", "zone_id").agg(F.max("energy_mwh").cast("double").alias("input_mwh"))
+            .withColumn("pollutant_id", F.explode(F.array(*(F.lit(p).cast("bigint") for p in pollutants)))))
+    limit = F.lit(tolerance) * F.greatest(F.lit(1.0), F.col("input_mwh"))
+    return (days.join(covered, ["date", "zone_id", "pollutant_id"], "left")
+            .withColumn("covered_mwh", F.coalesce("covered_mwh", F.lit(0.0)))
+            .select("date", "zone_id", "pollutant_id", "input_mwh", "covered_mwh",
+                    F.coalesce(F.abs(F.col("covered_mwh") - F.col("input_mwh")) <= limit, F.lit(False)).alias("ok")))
+
+
+def forecast_accuracy(forecast: DataFrame, observed_daily: DataFrame, shares: DataFrame, demand: Column) -> DataFrame:
+    """Errors of forecast temperatures, and of the demand estimated from them, per forecast lead.
+
+    `demand` is the regional curve over a column `temperature`. Every area, day and lead that has both a
+    forecast and an observed temperature weighs one.
+    """
+    sides = (forecast_sums(forecast).filter("temperature_n > 0")
+             .select("area_id", "date", "horizon", (F.col("temperature_sum") / F.col("temperature_n")).alias("temperature"))
+             .withColumn("f_demand", demand))
+    observed = (observed_daily.select("area_id", "date", "temperature").filter("temperature is not null")
+                .withColumn("o_demand", demand).withColumnRenamed("temperature", "observed"))
+    pairs = sides.join(observed, ["area_id", "date"]).join(shares.select("area_id", "share"), "area_id")
+    dt = F.col("temperature") - F.col("observed")
+    dd = (F.col("f_demand") - F.col("o_demand")) * F.col("share")
+    return (pairs.groupBy("horizon")
+            .agg(F.count(F.lit(1)).alias("n_pairs"), F.avg(dt).alias("temperature_bias"),
+                 F.avg(F.abs(dt)).alias("temperature_mae"), F.sqrt(F.avg(dt * dt)).alias("temperature_rmse"),
+                 F.avg(F.abs(dd)).alias("demand_mae_mwh"), F.sum(dd).alias("s"),
+                 F.sum(F.col("o_demand") * F.col("share")).alias("o"))
+            .withColumn("demand_bias", safe_ratio("s", "o")).drop("s", "o"))
 
 
 def compare_day(consumption: DataFrame, carved: DataFrame, day: date, year: int,

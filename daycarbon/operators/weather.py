@@ -45,20 +45,29 @@ def freshest_forecast(forecast: DataFrame) -> DataFrame:
             .drop("_h"))
 
 
+def forecast_sums(forecast: DataFrame) -> DataFrame:
+    """Per area, day and horizon: sum and count of the non-NULL forecast temperatures."""
+    return (forecast.filter(F.col("horizon").isNotNull())
+            .groupBy("area_id", F.to_date("ts").alias("date"), "horizon")
+            .agg(F.sum("temperature").alias("temperature_sum"), F.count("temperature").alias("temperature_n")))
+
+
+def forecast_weather_from_sums(sums: DataFrame) -> DataFrame:
+    """Daily weather of the freshest horizon from `forecast_sums`, which have a row per area, day and horizon."""
+    freshest = (sums.groupBy("area_id", "date")
+                .agg(F.min(F.struct("horizon", "temperature_sum", "temperature_n")).alias("f")))
+    daily = freshest.select("area_id", "date", F.when(F.col("f.temperature_n") > 0, F.col("f.temperature_sum")
+                                                      / F.col("f.temperature_n")).alias("temperature"))
+    return with_degree_days(daily.withColumn("weekday", weekday_name("date"))).select(*DAILY_COLUMNS)
+
+
 def daily_forecast_weather(forecast: DataFrame) -> DataFrame:
     """Daily mean forecast temperature at the freshest horizon, weekday name and degree days.
 
     Two aggregations instead of a window over raw rows: sums and counts per (area, day, horizon)
     combine on the map side, then the smallest horizon's partial sums are picked per (area, day).
     """
-    per_horizon = (forecast.filter(F.col("horizon").isNotNull())
-                   .groupBy("area_id", F.to_date("ts").alias("date"), "horizon")
-                   .agg(F.sum("temperature").alias("s"), F.count("temperature").alias("n")))
-    freshest = (per_horizon.groupBy("area_id", "date")
-                .agg(F.min(F.struct("horizon", "s", "n")).alias("f")))
-    daily = freshest.select("area_id", "date",
-                            F.when(F.col("f.n") > 0, F.col("f.s") / F.col("f.n")).alias("temperature"))
-    return with_degree_days(daily.withColumn("weekday", weekday_name("date"))).select(*DAILY_COLUMNS)
+    return forecast_weather_from_sums(forecast_sums(forecast))
 
 
 def daily_observed_weather(observed: DataFrame,
@@ -168,6 +177,13 @@ def zone_weather(daily: DataFrame, zone_membership: DataFrame, population: DataF
                                             safe_ratio("tw", F.col("w").cast("double")).alias("temperature")))
 
 
+def zone_mean_weather(daily: DataFrame, zone_membership: DataFrame) -> DataFrame:
+    """Daily temperature per zone as the plain mean of its member areas, with degree days recomputed from it."""
+    mean = (daily.join(distinct_members(zone_membership), "area_id")
+            .groupBy("zone_id", "date").agg(F.avg("temperature").alias("temperature")))
+    return with_degree_days(mean)
+
+
 def degree_day_baselines(readings: DataFrame, key: str, floor: float | None,
                          require_hot: bool, exact: bool = True,
                          accuracy: int = 10000) -> DataFrame:

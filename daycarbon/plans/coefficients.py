@@ -1,12 +1,15 @@
 """Coefficient refresh: rebuild and publish the tables the daily job reads.
 
-Run when a new inventory version arrives. The latest inventory year is resolved once and shared
-by every table; each table is replaced whole.
+Run when a new inventory version arrives. The raw inventory and the raw station readings are the large
+inputs: each is read once and reduced to sums, from which all tables are built. The latest inventory year
+is found on the way. Each table is replaced whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from copy import copy
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from daycarbon.operators import demand as D
@@ -16,6 +19,7 @@ from daycarbon.operators.validation import assert_codes_known
 from daycarbon.plans.model import Model
 from daycarbon.session import new_run_folder
 from daycarbon.sources.sinks import publish_table
+from daycarbon.sources.tables import Tables
 
 COEFFICIENT_TABLES = ("usage_ratios", "emission_factors", "residential_factors", "mean_temperature",
                       "consumption_shares", "historical_demand", "fixed_daily_consumption")
@@ -31,15 +35,27 @@ DESCRIPTIONS = {
 }
 
 
+def summed_inventory(tables: Tables, path: str) -> tuple[DataFrame, int]:
+    """Write the inventory's yearly sums to `path`; returns them and the latest year of the whole inventory."""
+    seen = Observation("inventory")
+    raw = tables.inventory.observe(seen, F.max("year").alias("latest"))
+    I.yearly_sums(raw).write.mode("errorifexists").parquet(path)
+    if seen.get["latest"] is None:
+        raise ValueError("the inventory is empty")
+    return tables.spark.read.parquet(path), int(seen.get["latest"])
+
+
 def refresh_coefficients(model: Model, root: str) -> DataFrame:
     """Publish the seven coefficient tables under `root`; one row per table with its row count.
 
-    Tables that depend on others are built from the published ones (the residential factors'
-    cooling rows from the published all-sector factors, the historical demand from the published
-    shares), so no coefficient is computed twice, and the raw station readings are scanned once
-    for both weather tables.
+    The historical demand is built from the published shares, so no coefficient is computed twice.
     """
     t = model.t
+    inputs = new_run_folder(t.spark, "coefficient_inputs")
+    small = copy(t)
+    small.inventory, latest = summed_inventory(t, f"{inputs}/inventory_sums")
+    model = Model(small, model.dates)
+    model.latest = latest
     written = {}
 
     def publish(name: str, frame: DataFrame) -> DataFrame:
@@ -47,13 +63,10 @@ def refresh_coefficients(model: Model, root: str) -> DataFrame:
         return written[name]
 
     publish("usage_ratios", model.usage_ratios)
-    factors = publish("emission_factors", model.emission_factors)
-    publish("residential_factors", I.residential_factors(t.inventory, model.latest, t.pollutant_labels, factors))
-    # The raw station readings are the largest input: they are reduced once to area-day sums,
-    # stored, and both weather coefficients are built from the stored sums.
-    sums_path = f"{new_run_folder(t.spark, 'coefficient_inputs')}/daily_reading_sums"
-    W.daily_reading_sums(t.station_readings).write.mode("overwrite").parquet(sums_path)
-    sums = t.spark.read.parquet(sums_path)
+    publish("emission_factors", model.emission_factors)
+    publish("residential_factors", model.residential_factors)
+    W.daily_reading_sums(t.station_readings).write.mode("errorifexists").parquet(f"{inputs}/daily_reading_sums")
+    sums = t.spark.read.parquet(f"{inputs}/daily_reading_sums")
     publish("mean_temperature", W.mean_temperature_from_sums_as_of(sums, model.dates.as_of))
     shares = publish("consumption_shares", model.consumption_shares)
     publish("historical_demand", D.estimate_demand(W.daily_weather_from_sums(sums), shares,

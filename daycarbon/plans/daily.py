@@ -3,56 +3,103 @@
 Steps, each written as a table so that the next step starts from stored data (lineage is cut,
 a lost executor only recomputes the current step, and every table can be inspected):
 daily weather -> demand -> decomposition -> consumption by usage and energy -> emissions ->
-export (partitioned by date, versioned so a failed run leaves the previous one readable) ->
-dictionaries, rebuilt every run.
+export (partitioned by date) -> dictionaries. All tables of a run make up one version, which readers
+see once the last one is written; a failed run leaves the previous version readable.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from daycarbon.operators import demand as D
 from daycarbon.operators import emissions as E
 from daycarbon.operators import weather as W
 from daycarbon.operators.validation import assert_codes_known
 from daycarbon.plans.coefficients import read_coefficients
-from daycarbon.sources.sinks import publish_versioned, read_versioned
+from daycarbon.sources.sinks import current_version, new_version, write_ranged
 from daycarbon.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
+Coefficients = dict[str, DataFrame]
+
 
-def _write(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def _write(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def run_daily_emissions(tables: Tables, coefficient_root: str, out_root: str) -> dict[str, DataFrame]:
-    """Run the daily job from published coefficients; returns the written tables."""
+def decompose(demand: DataFrame, c: Coefficients) -> DataFrame:
+    """Base, hot water, heating and cooling of each area-day from published coefficients."""
+    base = D.base_from_minimum(D.estimated_base_load(c["historical_demand"]), c["fixed_daily_consumption"])
+    return D.decompose_demand(D.hot_water_demand(demand, c["fixed_daily_consumption"], c["mean_temperature"]), base)
+
+
+def allocation_profile(c: Coefficients, tables: Tables) -> DataFrame:
+    return D.allocation_profile(c["usage_ratios"], c["fixed_daily_consumption"], tables.usage_labels)
+
+
+def label(rows: DataFrame, tables: Tables, how=E.label_emissions) -> DataFrame:
+    return how(rows, W.latest_area_version(tables.municipalities), tables.usage_labels, tables.energy_labels,
+               tables.pollutant_labels)
+
+
+def export_of_weather(weather: DataFrame, c: Coefficients, tables: Tables) -> DataFrame:
+    """The labelled export rows of daily weather, without storing the steps between."""
+    demand = D.estimate_demand(weather, c["consumption_shares"], tables.demand_curves)
+    emissions = E.emissions_from_profile(decompose(demand, c), allocation_profile(c, tables), c["residential_factors"])
+    return label(emissions, tables, E.export_emissions)
+
+
+def check_keys(areas: DataFrame, profile: DataFrame, factors: DataFrame, tables: Tables) -> tuple[DataFrame, DataFrame]:
+    """The keys that the emissions of `areas` have, and the energy use without exactly one factor.
+
+    Both come from the profile and the factors, which grow with the areas and not with the days. A code
+    that is missing from its label table fails the run; a missing factor is reported, as inventories have
+    gaps that the job cannot mend.
+    """
+    keys = E.emission_keys(areas, profile, factors)
+    assert_codes_known(keys, {"usage_id": tables.usage_labels, "energy_id": tables.energy_labels,
+                              "pollutant_id": tables.pollutant_labels}, "emissions")
+    used = profile.select("area_id", "usage_id", "energy_id").distinct().join(areas, "area_id", "left_semi")
+    return keys, E.count_factors(used, factors)
+
+
+def run_daily_emissions(tables: Tables, coefficient_root: str, root: str) -> dict[str, DataFrame]:
+    """Run the daily job from published coefficients; returns the tables of the new version under `root`."""
     spark = tables.spark
     c = read_coefficients(spark, coefficient_root)
+    profile = allocation_profile(c, tables)
     out: dict[str, DataFrame] = {}
-    out["daily_weather"] = _write(W.daily_forecast_weather(tables.forecast_readings),
-                                  f"{out_root}/daily_weather")
-    out["demand"] = _write(D.estimate_demand(out["daily_weather"], c["consumption_shares"],
-                                             tables.demand_curves), f"{out_root}/demand")
-    base = D.base_from_minimum(D.estimated_base_load(c["historical_demand"]), c["fixed_daily_consumption"])
-    hot_water = D.hot_water_demand(out["demand"], c["fixed_daily_consumption"], c["mean_temperature"])
-    out["decomposition"] = _write(D.decompose_demand(hot_water, base), f"{out_root}/decomposition")
-    profile = D.allocation_profile(c["usage_ratios"], c["fixed_daily_consumption"], tables.usage_labels)
-    out["consumption"] = _write(D.allocate_consumption(out["decomposition"], profile),
-                                f"{out_root}/consumption")
-    emissions = E.emissions_from_profile(out["decomposition"], profile, c["residential_factors"])
-    out["emissions"] = _write(emissions, f"{out_root}/emissions")
-    assert_codes_known(out["emissions"], {"usage_id": tables.usage_labels,
-                                          "energy_id": tables.energy_labels,
-                                          "pollutant_id": tables.pollutant_labels}, "emissions")
-    export = E.export_emissions(out["emissions"], W.latest_area_version(tables.municipalities),
-                                tables.usage_labels, tables.energy_labels, tables.pollutant_labels)
-    publish_versioned(export, f"{out_root}/export", partition_by=("date",), sort_by=("area_id",))
-    out["export"] = read_versioned(spark, f"{out_root}/export").select(*E.EXPORT_COLUMNS)
-    out["area_dictionary"] = _write(E.area_dictionary(out["export"]), f"{out_root}/area_dictionary")
-    out["category_dictionary"] = _write(E.category_dictionary(out["export"]),
-                                        f"{out_root}/category_dictionary")
+    with new_version(spark, root) as version:
+        def write(name: str, df: DataFrame) -> DataFrame:
+            out[name] = _write(df, f"{version}/{name}")
+            return out[name]
+
+        weather = write("daily_weather", W.daily_forecast_weather(tables.forecast_readings))
+        demand = write("demand", D.estimate_demand(weather, c["consumption_shares"], tables.demand_curves))
+        decomposed = write("decomposition", decompose(demand, c))
+        keys, faults = check_keys(decomposed.select("area_id").distinct(), profile, c["residential_factors"], tables)
+        faulty = write("factor_faults", faults).count()
+        if faulty:
+            log.warning("%d uses of energy have no factor or several; see %s/factor_faults", faulty, version)
+        write("consumption", D.allocate_consumption(decomposed, profile))
+        written = Observation("emissions")
+        write("emissions", E.emissions_from_profile(decomposed, profile, c["residential_factors"])
+              .observe(written, F.count(F.lit(1)).alias("rows"), F.count("emission_kg").alias("valued")))
+        log.info("emissions written: %s", written.get)
+        write_ranged(label(out["emissions"], tables, E.export_emissions), f"{version}/export",
+                     partition_by=("date",), sort_by=("area_id",))
+        out["export"] = spark.read.parquet(f"{version}/export").select(*E.EXPORT_COLUMNS)
+        labelled = label(keys, tables)
+        write("area_dictionary", E.area_dictionary(labelled))
+        write("category_dictionary", E.category_dictionary(labelled))
     return out
+
+
+def read_daily(tables: Tables, root: str, name: str = "export") -> DataFrame:
+    """A table of the newest complete run under `root`."""
+    return tables.spark.read.parquet(f"{current_version(tables.spark, root)}/{name}")

@@ -1,7 +1,8 @@
 """The readings table and the hourly and daily load tables.
 
 The readings table is keyed by (zone_name, ts), partitioned by date, and stores the fetch time of
-each value so that a record arriving after a newer one for the same key never replaces it. A
+each value, and the slot's instant where the feed tells it, so that a record arriving after a newer
+one for the same key never replaces it. A
 batch only rewrites the date partitions it touches, which keeps revisions cheap however long the
 history grows, and merging the same batch twice changes nothing.
 """
@@ -16,14 +17,15 @@ from pyspark.sql import functions as F
 
 from daycarbon.operators import load as L
 from daycarbon.operators.validation import assert_unique_key
+from daycarbon.sources.pages import feed_readings, split_feed_pages
 from daycarbon.sources.sinks import finished_write, restrict_to, table_exists
 
 log = logging.getLogger(__name__)
 
 KEYS = ["zone_name", "ts"]
-STORED_COLUMNS = ["zone_name", "ts", "date", "time", "group_code", "load_mw", "fetched_at"]
+STORED_COLUMNS = ["zone_name", "ts", "date", "time", "group_code", "load_mw", "fetched_at", "instant"]
 READINGS = ("zone_name string, ts timestamp_ntz, date date, time string, group_code int, load_mw int, "
-            "fetched_at timestamp_ntz")
+            "fetched_at timestamp_ntz, instant timestamp")
 DAILY_KEYS = ["date", "zone_name"]
 
 
@@ -33,15 +35,16 @@ def batch_readings(records: DataFrame) -> DataFrame:
 
 
 def merge_readings(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Full merge of two keyed reading sets; the greater fetch time wins (incoming on a tie).
+    """Full merge of two keyed reading sets; the greater fetch time wins, then the later instant, then incoming.
 
     Adds `action`: insert (new key), update (incoming wins with another value) or keep.
     """
     cur = current.select(*KEYS, F.struct(*[c for c in STORED_COLUMNS if c not in KEYS]).alias("c"))
     inc = incoming.select(*KEYS, F.struct(*[c for c in STORED_COLUMNS if c not in KEYS]).alias("i"))
     merged = cur.join(inc, KEYS, "full")
-    take_incoming = F.col("c").isNull() | (F.col("i").isNotNull()
-                                           & (F.col("i.fetched_at") >= F.col("c.fetched_at")))
+    # A NULL instant is the earliest.
+    at_least = F.struct("i.fetched_at", "i.instant") >= F.struct("c.fetched_at", "c.instant")
+    take_incoming = F.col("c").isNull() | (F.col("i").isNotNull() & at_least)
     action = (F.when(F.col("c").isNull(), F.lit("insert"))
               .when(take_incoming & ~F.col("i.load_mw").eqNullSafe(F.col("c.load_mw")), F.lit("update"))
               .otherwise(F.lit("keep")))
@@ -52,6 +55,8 @@ def merge_readings(current: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def stage_merged_days(spark: SparkSession, target: str, incoming: DataFrame, staging: str) -> None:
     """Write the days that `incoming` touches, merged with the table's readings of them, to `staging`."""
+    if "instant" not in incoming.columns:
+        incoming = incoming.withColumn("instant", F.lit(None).cast("timestamp"))
     incoming = incoming.select(*STORED_COLUMNS)
     current = spark.createDataFrame([], incoming.schema)
     if table_exists(spark, target):
@@ -91,6 +96,27 @@ def upsert_into_readings(spark: SparkSession, target: str, incoming: DataFrame,
     return staged, counts
 
 
+def merge_feed_pages(pages: DataFrame, root: str, batch: str | None = None) -> dict[str, int]:
+    """Merge landed feed pages into `root/readings`; returns the counts of inserted, updated and kept readings.
+
+    Unreadable pages are listed in `root/rejected_pages`, each page_id once. Pages already listed are not
+    added again, so a page that lands twice or a batch that is replayed changes nothing.
+    """
+    spark = pages.sparkSession
+    readable, unreadable = split_feed_pages(pages)
+    rejected = unreadable.groupBy("page_id").agg(F.min("fetched_at").alias("fetched_at"))
+    listed = f"{root}/rejected_pages"
+    if table_exists(spark, listed):
+        rejected = rejected.join(read_rejected_pages(spark, root), "page_id", "left_anti")
+    rejected.write.mode("append").parquet(listed)
+    _, counts = upsert_into_readings(spark, f"{root}/readings", feed_readings(readable), f"{root}/staging", batch)
+    return counts
+
+
+def read_rejected_pages(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema("page_id bigint, fetched_at timestamp_ntz").parquet(f"{root}/rejected_pages")
+
+
 def read_readings(spark: SparkSession, target: str) -> DataFrame:
     """The readings table in its published column order (fetch time dropped)."""
     return spark.read.schema(READINGS).parquet(target).select(*L.READING_COLUMNS)

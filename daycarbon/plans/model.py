@@ -75,8 +75,7 @@ class Model:
 
     @cached_property
     def residential_factors(self) -> DataFrame:
-        return I.residential_factors(self.t.inventory, self.latest, self.t.pollutant_labels,
-                                     self.emission_factors)
+        return I.residential_factors(self.t.inventory, self.latest, self.t.pollutant_labels)
 
     @cached_property
     def zone_emission_factors(self) -> DataFrame:
@@ -210,6 +209,13 @@ class Model:
         return E.export_emissions(self.emissions, self.area_versions, t.usage_labels,
                                   t.energy_labels, t.pollutant_labels)
 
+    @cached_property
+    def export_keys(self) -> DataFrame:
+        """The export's labelled keys without its days, for the dictionaries."""
+        t = self.t
+        keys = E.emission_keys(self.decomposed, self.allocation_profile, self.residential_factors)
+        return E.label_emissions(keys, self.area_versions, t.usage_labels, t.energy_labels, t.pollutant_labels)
+
     # --- back-cast ---------------------------------------------------------------------------
 
     @cached_property
@@ -325,11 +331,17 @@ class Model:
         base = I.zone_base_load(self.t.inventory, self.latest, self.t.zone_membership)
         return R.split_metered_load(self.daily_load.filter(F.col("zone_id").isNotNull()), base)
 
+    def allocate_by_season(self, weather: DataFrame) -> DataFrame:
+        ratios = self.zone_mix_ratios.select("zone_id", "usage_id", "energy_id", "ratio")
+        return R.seasonal_allocation(self.split_metered_load, ratios, weather, self.zone_baselines)
+
     @cached_property
     def seasonal_allocation(self) -> DataFrame:
-        ratios = self.zone_mix_ratios.select("zone_id", "usage_id", "energy_id", "ratio")
-        return R.seasonal_allocation(self.split_metered_load, ratios, self.zone_forecast_weather,
-                                     self.zone_baselines)
+        return self.allocate_by_season(self.zone_forecast_weather)
+
+    @cached_property
+    def seasonal_history(self) -> DataFrame:
+        return self.allocate_by_season(W.zone_mean_weather(self.observed_daily, self.t.zone_membership))
 
     @cached_property
     def seasonal_zone_emissions(self) -> DataFrame:

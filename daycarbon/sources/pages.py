@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from daycarbon import config
 from daycarbon.operators.load import region_records
 from daycarbon.functions.columns import matches_any_zone
-from daycarbon.sources.schemas import FEED_PAGE, LOAD_PAGE, LOAD_RECORDS
+from daycarbon.sources.schemas import FEED_FIELDS, LOAD_PAGE, LOAD_RECORDS
 
 
 def page_records(pages: DataFrame) -> DataFrame:
@@ -27,10 +27,14 @@ def page_records(pages: DataFrame) -> DataFrame:
 def split_feed_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Readable and unreadable pages of (page_id, fetched_at, body) in the feed's own format.
 
-    A page is readable if its body is one complete JSON text with a list `results`.
+    A page is readable if its body is one complete JSON text with a list `results`. The parser stops after
+    the first value, so the body is parsed inside a list and inside an object: no text can follow it in both.
     """
-    listed = F.try_variant_get(F.try_parse_json("body"), "$.results", "array<variant>").isNotNull()
-    return pages.where(listed), pages.where(~F.coalesce(listed, F.lit(False)))
+    alone = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    closed = F.try_parse_json(F.concat(F.lit('{"page":'), "body", F.lit("}")))
+    readable = (F.try_variant_get(alone, "$[0].results", "array<variant>").isNotNull()
+                & F.try_variant_get(alone, "$[1]", "variant").isNull() & closed.isNotNull())
+    return pages.where(readable), pages.where(~F.coalesce(readable, F.lit(False)))
 
 
 def feed_readings(pages: DataFrame,
@@ -38,19 +42,21 @@ def feed_readings(pages: DataFrame,
     """Latest load per region zone and local time from readable feed pages.
 
     The page fetched last wins. Two slots of a page share a local time when clocks go back; the later
-    instant wins.
+    instant wins. Entries of `results` that are no records, or have no valid local time, are left out.
     """
-    record = F.inline(F.from_json("body", FEED_PAGE)["results"])
-    load = F.col("consommation").try_cast("double").cast("int")
-    rows = (pages.select("fetched_at", record)
-            .where(matches_any_zone("libelle_metropole", patterns) & load.isNotNull())
-            .withColumn("ts", F.to_timestamp_ntz(F.concat_ws(" ", "date", "heures"), F.lit("yyyy-MM-dd HH:mm"))))
+    entries = pages.select("fetched_at", F.explode(
+        F.try_variant_get(F.try_parse_json("body"), "$.results", "array<variant>")).alias("entry"))
+    fields = {name: F.try_variant_get("entry", f"$.{name}", "string") for name in FEED_FIELDS}
+    load = F.col("consommation").try_cast("double").try_cast("int")
+    rows = (entries.select("fetched_at", *(value.alias(name) for name, value in fields.items()))
+            .withColumn("ts", F.concat("date", F.lit(" "), "heures").try_cast("timestamp_ntz"))
+            .where(matches_any_zone("libelle_metropole", patterns) & load.isNotNull() & F.col("ts").isNotNull()))
     newest = F.max(F.struct("fetched_at", F.col("date_heure").try_cast("timestamp").alias("instant"),
                             load.alias("load_mw"), F.col("code_insee_epci").try_cast("int").alias("group_code"),
                             F.col("heures").alias("time")))
     return (rows.groupBy(F.col("libelle_metropole").alias("zone_name"), "ts").agg(newest.alias("w"))
             .select("zone_name", "ts", F.to_date("ts").alias("date"), "w.time", "w.group_code", "w.load_mw",
-                    "w.fetched_at"))
+                    "w.fetched_at", "w.instant"))
 
 
 def read_load_pages(spark: SparkSession, path: str, fmt: str = "json",
@@ -70,20 +76,3 @@ def read_load_pages(spark: SparkSession, path: str, fmt: str = "json",
     else:
         raise ValueError(f"unknown page format {fmt!r}")
     return region_records(records, patterns).select(*LOAD_RECORDS.fieldNames())
-
-
-def write_load_pages(records: DataFrame, path: str, records_per_page: int = 96) -> None:
-    """Land records as JSON pages of at most `records_per_page` records each.
-
-    Pages are formed inside each partition (a sequence number divided by the page size), so the
-    records never pass through one task.
-    """
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(F.spark_partition_id()).orderBy("fetched_at", "slot_text", "zone_label")
-    numbered = (records.withColumn("_part", F.spark_partition_id())
-                .withColumn("_page", F.floor((F.row_number().over(w) - 1) / records_per_page)))
-    pages = (numbered.groupBy("_part", "_page")
-             .agg(F.collect_list(F.struct(*LOAD_RECORDS.fieldNames())).alias("results"))
-             .select("results"))
-    pages.write.mode("errorifexists").json(path)

@@ -97,8 +97,7 @@ LOAD_PAGE = StructType([StructField("results", ArrayType(LOAD_RECORDS), True)])
 
 # A page in the feed's own format, as its service answers. All values are read as text, so that a number in
 # quotes does not void the page.
-FEED_PAGE = ("results array<struct<code_insee_epci: string, libelle_metropole: string, date: string, "
-             "heures: string, date_heure: string, consommation: string>>")
+FEED_FIELDS = ("code_insee_epci", "libelle_metropole", "date", "heures", "date_heure", "consommation")
 LOAD_PAGES = _schema(("page_id", LongType()), ("fetched_at", TimestampNTZType()), ("body", StringType()))
 
 TABLE_SCHEMAS: dict[str, StructType] = {

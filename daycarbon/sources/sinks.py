@@ -2,8 +2,9 @@
 
 Plain Parquet has no transactions, so:
 - `publish_table` replaces a table whole with sorted, described contents;
-- `publish_versioned` writes each run to its own folder and then appends a small pointer, so
-  readers keep the previous version if a run fails half-way.
+- `new_version` gives each run a folder of its own and appends a small pointer once the run has ended, so
+  readers keep the previous version if a run fails half-way. Versions that no reader needs any more are
+  listed by `retired_versions`; removing them is left to the storage's own clean-up.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from __future__ import annotations
 import re
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,38 +58,62 @@ def table_comment(spark: SparkSession, table_name: str) -> str | None:
     return spark.catalog.getTable(table_name).description
 
 
-def publish_versioned(df: DataFrame, root: str, partition_by: Sequence[str] = (),
-                      sort_by: Sequence[str] = ()) -> str:
-    """Write `df` as a new version under `root` and point readers at it once it is complete.
+def write_ranged(df: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> None:
+    """Write a new table, each task a contiguous range of the partition and sort columns.
 
-    Returns the version folder. If the write fails, the pointer still names the previous version.
+    A date is then written as a few large files, and a large date is still split over several tasks.
     """
-    spark = df.sparkSession
-    version = f"{root}/versions/{uuid.uuid4().hex}"
-    out = df
-    if partition_by:
-        # Range-partitioning on the partition columns (then the sort columns) gives each task a
-        # contiguous slice, so a date is written as a few large files, and a large date is still
-        # split over several tasks.
-        out = out.repartitionByRange(*partition_by, *sort_by)
+    out = df.repartitionByRange(*partition_by, *sort_by) if partition_by else df
     if sort_by:
         out = out.sortWithinPartitions(*partition_by, *sort_by)
-    writer = out.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(version)
+    out.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+
+
+@contextmanager
+def new_version(spark: SparkSession, root: str) -> Iterator[str]:
+    """A fresh folder under `root` to write a version's tables to; readers see it once the block has ended.
+
+    If the block fails, its folder is removed again and the previous version stays the current one.
+    """
+    version = f"{root}/versions/{uuid.uuid4().hex}"
+    try:
+        yield version
+    except BaseException:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(version)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        raise
     # The pointer is appended as a new file, never overwritten: the previous pointer stays in
     # place until the new one is committed, so there is no moment without a readable version.
     spark.createDataFrame([(version, time.time_ns())], POINTER_SCHEMA).coalesce(1) \
         .write.mode("append").json(f"{root}/current")
+
+
+def publish_versioned(df: DataFrame, root: str, partition_by: Sequence[str] = (),
+                      sort_by: Sequence[str] = ()) -> str:
+    """Write `df` as a new version of the table under `root`; returns the version's folder."""
+    with new_version(df.sparkSession, root) as version:
+        write_ranged(df, version, partition_by, sort_by)
     return version
 
 
+def published_versions(spark: SparkSession, root: str) -> DataFrame:
+    """(version, published_at) of all complete versions under `root`, the newest first."""
+    return spark.read.schema(POINTER_SCHEMA).json(f"{root}/current") \
+        .orderBy(F.col("published_at").desc(), F.col("version").desc())
+
+
+def current_version(spark: SparkSession, root: str) -> str:
+    return published_versions(spark, root).first()["version"]
+
+
+def retired_versions(spark: SparkSession, root: str, keep: int = 2) -> DataFrame:
+    """Folders of the versions older than the newest `keep`, which readers that started earlier may still use."""
+    return published_versions(spark, root).offset(keep).select("version")
+
+
 def read_versioned(spark: SparkSession, root: str) -> DataFrame:
     """The newest published version of a table written by `publish_versioned`."""
-    pointers = spark.read.schema(POINTER_SCHEMA).json(f"{root}/current")
-    version = pointers.orderBy(F.col("published_at").desc(), F.col("version").desc()).first()["version"]
-    return spark.read.parquet(version)
+    return spark.read.parquet(current_version(spark, root))
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
