@@ -208,7 +208,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc
     labelled = signed.select("id", "text_key", "n_shingles", "class") \
         .join(groups.withColumnRenamed("node", "class"), "class", "left") \
         .withColumn("component", F.coalesce("component", "class"))
-    smallest = labelled.where("n_shingles > 0").groupBy("component").agg(F.min("id").alias("component_id"))
+    # Stored, so that nothing stands between shuffle and join and Spark can split a very large group there.
+    smallest = stored(labelled.where("n_shingles > 0").groupBy("component").agg(F.min("id").alias("component_id")),
+                      "near-duplicate-components")
     return labelled.where("n_shingles > 0").join(smallest, "component") \
         .select("id", "text_key", "n_shingles", "component_id", "component") \
         .unionByName(labelled.where("n_shingles = 0")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from daycarbon.llm.statistics import keep_rows, shares, text_counts
 from daycarbon.llm.tables import checkpointed, read, stored
 
-#: The classifier learns from about this many labelled documents at most, drawn by a hash of the text.
+#: The classifier learns from about this many labelled documents at most, drawn by a hash of id and text.
 TRAINING_ROWS = 20_000
 TREES, DEPTH, PENALTY, SEED = 20, 3, 0.001, 11
 
@@ -69,7 +69,7 @@ def fit_rules(labelled: DataFrame) -> RuleEnsemble:
         return RuleEnsemble(-20.0 if 0 in seen else 20.0, ())
     part = min(1.0, TRAINING_ROWS / sum(seen.values()))
     rows = checkpointed(
-        labelled.where(F.pmod(F.xxhash64("text_key", F.lit(SEED)), F.lit(1_000_000)) < part * 1_000_000)
+        labelled.where(F.pmod(F.xxhash64("id", "text_key", F.lit(SEED)), F.lit(1_000_000)) < part * 1_000_000)
         .withColumn("features", array_to_vector(F.array(*shares())))
         .withColumn("label", F.col("label").cast("double")).coalesce(4))
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=SEED, subsamplingRate=0.5,

@@ -191,22 +191,28 @@ def _links_in_block(size: int, books: tuple[np.ndarray, np.ndarray]):
 def similar_vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """(id, n_links, component_id) for every row: vectors with a cosine of 0.9 or more, and their groups.
 
-    Equal vectors are one class with a count, so copies are never compared. A vector that is NULL, all zero,
-    of another length than most, or holds a NULL or a non-finite component has no links and is its own group.
+    Equal vectors are one class with a count, so copies are never compared. A vector that is NULL, empty, all
+    zero, or holds a NULL or a non-finite component has no links and is its own group. Vectors of different
+    lengths have no cosine; each length is searched by itself.
     """
     source = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
     proper = F.coalesce(F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
                         & F.exists("vector", lambda x: x != 0), F.lit(False))
-    source = source.withColumn("length", F.when(proper, F.size("vector")))
-    lengths = source.where("length > 1").groupBy("length").count().orderBy(F.desc("count"), "length").first()
-    size = lengths["length"] if lengths else 0
-    named = stored(source.withColumn("class", F.when(F.col("length") == size, F.xxhash64("vector"))),
-                   "similar-vectors")
-    alone = named.where("class is null").select("id", F.lit(0).cast("bigint").alias("n_links"),
-                                                F.col("id").alias("component_id"))
-    if not size:
-        return alone
-    classes = stored(named.where("class is not null").groupBy("class")
+    named = stored(source.withColumn("length", F.when(proper, F.size("vector")))
+                   .withColumn("class", F.when(proper, F.xxhash64("vector"))), "similar-vectors")
+    groups = named.where("length is null").select("id", F.lit(0).cast("bigint").alias("n_links"),
+                                                  F.col("id").alias("component_id"))
+    for row in named.where("length is not null").select("length").distinct().orderBy("length").collect():
+        same = named.where(F.col("length") == row["length"])
+        # The search needs two halves; a zero behind a single component leaves all cosines as they are.
+        padded = same.withColumn("vector", F.concat("vector", F.array(F.lit(0.0)))) if row["length"] == 1 else same
+        groups = groups.unionByName(_groups_of_length(padded, max(2, row["length"])))
+    return groups
+
+
+def _groups_of_length(named: DataFrame, size: int) -> DataFrame:
+    """Links and groups of the rows (id, class, vector), whose vectors all have `size` components."""
+    classes = stored(named.groupBy("class")
                      .agg(F.count("*").alias("copies"), F.first("vector").alias("vector")), "vector-classes")
     total = classes.count()
 
@@ -250,12 +256,12 @@ def similar_vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col
 
     groups = connected_components(links).withColumnRenamed("node", "class")
     partners = links.groupBy(F.col("a").alias("class")).agg(F.sum("partners").alias("partners"))
-    labelled = named.where("class is not null").join(classes.select("class", "copies"), "class") \
+    labelled = named.join(classes.select("class", "copies"), "class") \
         .join(partners, "class", "left").join(groups, "class", "left") \
         .select("id", (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"),
                 F.coalesce("component", "class").alias("component"))
-    smallest = labelled.groupBy("component").agg(F.min("id").alias("component_id"))
-    return labelled.join(smallest, "component").select("id", "n_links", "component_id").unionByName(alone)
+    smallest = stored(labelled.groupBy("component").agg(F.min("id").alias("component_id")), "vector-components")
+    return labelled.join(smallest, "component").select("id", "n_links", "component_id")
 
 
 def embedding_near_duplicates(spark, folder: str) -> DataFrame:

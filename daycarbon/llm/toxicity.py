@@ -145,9 +145,8 @@ def _term_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def draw_rows(labelled: DataFrame) -> tuple[DataFrame, dict[int, float]]:
     """The rows (id, text_key, label) to learn from, and the share of each label's rows that they are."""
     seen = {row["label"]: row["count"] for row in labelled.groupBy("label").count().collect()}
-    rarer = min(seen.values(), default=0) if len(seen) > 1 else 0
-    room = {label: max(TRAINING_ROWS / 2, TRAINING_ROWS - (rarer if rows > rarer else 0)) for label, rows in seen.items()}
-    share = {label: min(1.0, room[label] / rows) for label, rows in seen.items()}
+    total = sum(seen.values())
+    share = {label: min(1.0, max(TRAINING_ROWS / 2, TRAINING_ROWS - (total - rows)) / rows) for label, rows in seen.items()}
     limit = F.when(F.col("label") == 1, share.get(1, 1.0)).otherwise(share.get(0, 1.0)) * 1_000_000
     return labelled.where(F.pmod(F.xxhash64("id", "text_key", F.lit(SEED)), F.lit(1_000_000)) < limit), share
 

@@ -160,6 +160,8 @@ def ordered_training_shards(spark, folder: str) -> DataFrame:
     """Write the `documents` as training shards; returns what each slot of the written files holds."""
     sequences = training_sequences(read(spark, folder, "documents"), vocabulary(VOCABULARY))
     shards = write_shards(sequences, new_run_folder(spark, "training-shards"))
-    written = read_shards(shards).select("shard", "position", F.crc32("tokens").alias("ids_crc32"))
+    # Stored first: a plan that starts from a few file names looks small enough to broadcast, and is not.
+    written = stored(read_shards(shards).select("shard", "position", F.crc32("tokens").alias("ids_crc32")),
+                     "written-sequences")
     return sequences.select("slot", "shard", "position", "doc_ids").join(written, ["shard", "position"], "left") \
         .select("slot", "shard", "position", "ids_crc32", "doc_ids")

@@ -122,6 +122,14 @@ def test_copies_are_drawn_one_by_one(spark, monkeypatch):
     assert len(drawn) == 2 and all(100 < n < 300 for n in drawn)
 
 
+def test_copies_of_one_bad_text_do_not_hide_it(spark):
+    """The sample holds copies one by one, so a text with thousands of them is neither missed nor all there is."""
+    rows = spark.range(33_000).selectExpr("id", "if(id < 3000, 7, id) as text_key", "if(id < 3000, 0, 1) as label", *(
+        f"if(id < 3000, 0.9, rand({k}) / 2) as {name}" for k, name in enumerate(statistics.shares())))
+    bad = quality_classifier.fit_rules(rows).score()
+    assert rows.select("label", bad.alias("score")).where("(score >= 0.5) <> (label = 1)").count() == 0
+
+
 def test_rare_toxic_rows_fill_half_of_the_sample(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "TRAINING_ROWS", 200)
     rows = spark.range(20_000).selectExpr("id", "id as text_key", "if(id % 200 = 0, 1, 0) as label")

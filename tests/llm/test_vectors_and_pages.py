@@ -29,6 +29,14 @@ def test_similar_vectors_equal_comparing_all_pairs(spark):
     assert similar_vectors.similar_vector_groups(table.limit(0)).count() == 0
 
 
+def test_each_length_is_compared_by_itself(spark):
+    rows = [(9, [1.0, 2.0, 3.0]), (4, [1.0, 2.0, 3.0]), (5, [2.0, 4.0, 6.1]), (6, [3.0, -1.0, 0.0]), (1, [2.0]), (3, [5.0]),
+            (2, [-1.0]), (7, [2.0, 0.0]), (8, None)]
+    got = similar_vectors.similar_vector_groups(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"))
+    assert sorted(map(tuple, got.collect())) == [(1, 1, 1), (2, 0, 2), (3, 1, 1), (4, 2, 4), (5, 2, 4), (6, 0, 6), (7, 0, 7),
+                                                 (8, 0, 8), (9, 2, 4)]
+
+
 def test_rare_partners_are_found(spark):
     """Few vectors have a partner, and that one is only just similar enough."""
     random = np.random.default_rng(2)
