@@ -1,5 +1,6 @@
 """Operators on documents: odd rows, empty tables, and comparison with plain versions."""
 
+import math
 import os
 import re
 import zlib
@@ -58,6 +59,36 @@ def test_mix_reaches_each_target(spark, documents):
     assert mixing.repeat_documents(documents).columns == documents.columns
 
 
+def test_mix_rates_equal_a_plain_solver(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "CELL_ROWS", 40)  # several cells per source and size
+    rows = [(i, i, "abc"[i % 3], (i * i) % 97 * (10 if i % 3 == 1 else 1)) for i in range(600)]
+    docs = spark.createDataFrame(rows, "id bigint, text_key bigint, source string, size bigint")
+    mix = mixing.mix_sources(docs, (9.0, 1.0, 0.5)).collect()
+    assert len({r["rate"] for r in mix}) > 50 and {r["copies"] for r in mix} == {0, 1, 2, 3}
+    for source in "abc":
+        own = [r for r in mix if r["source"] == source]
+        low, high = -20.0, 20.0
+        for _ in range(200):  # halve the interval until the words fit
+            middle = (low + high) / 2
+            words = sum(r["size"] * min(3, math.exp(middle * math.log1p(r["size"]))) for r in own)
+            low, high = (middle, high) if words < own[0]["target"] else (low, middle)
+        for r in own:
+            assert r["rate"] == pytest.approx(min(3, math.exp(low * math.log1p(r["size"]))), rel=1e-3)
+            assert abs(r["copies"] - r["rate"]) < 1
+        assert abs(sum(r["size"] * r["copies"] for r in own) - own[0]["target"]) <= max(r["size"] for r in own) / 2 + 1
+
+
+def test_repeated_rows_share_their_copies(spark):
+    rows = [(1, "a b c d", "x")] * 50 + [(2, "e f " * 60, "y"), (3, None, "y")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    want = Counter()
+    for r in mixing.mix_sources(mixing._sized(docs), (1.0, 1.7)).collect():
+        want[r["id"]] += r["copies"]
+    got = Counter(r["doc_id"] for r in mixing.repeat_documents(docs, (1.0, 1.7)).collect())
+    assert got == +want and want[1] % 50 != 0
+    assert mixing.repeat_documents(docs.limit(0)).count() == 0
+
+
 def test_source_targets_share_what_is_over(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), (None, 500)], "source string, source_size bigint")
     got = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}
