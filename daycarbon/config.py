@@ -61,6 +61,10 @@ OTHER_USAGES: tuple[int, ...] = (34, 35, 3)
 OTHER_USAGE_LABEL = "Autre"
 HOT_WATER_LABEL = "Eau chaude"
 
+# Window of the continuous series around a run's date: months of observed and days of forecast weather.
+SERIES_MONTHS_BACK = 6
+SERIES_DAYS_AHEAD = 3
+
 # French weekday names, Sunday first (Spark's dayofweek is 1 for Sunday).
 WEEKDAY_NAMES_FR: tuple[str, ...] = (
     "Dimanche", "Lundi", "Mardi", "Mercredi", "Jeudi", "Vendredi", "Samedi",

@@ -14,6 +14,7 @@ from daycarbon.operators import inventory as I
 from daycarbon.operators.curve_fit import fit_piecewise_curve
 from daycarbon.plans.coefficients import refresh_coefficients as publish_coefficients
 from daycarbon.plans.daily import run_daily_emissions
+from daycarbon.plans.recent import publish_recent
 from daycarbon.session import new_run_folder, shared_folder
 from daycarbon.sources.tables import Tables
 
@@ -89,6 +90,16 @@ def category_dictionary(spark: SparkSession, base_path: str) -> DataFrame:
     return E.category_dictionary(model(spark, base_path).export_keys)
 
 
+def _new_coefficients(spark: SparkSession, base_path: str) -> str:
+    root = f"{new_run_folder(spark, 'coefficients')}/tables"
+    publish_coefficients(model(spark, base_path), root).collect()
+    return root
+
+
+def _own_target(spark: SparkSession, base_path: str, name: str) -> str:
+    return f"{shared_folder(spark)}/daycarbon/{name}/{uuid.uuid5(uuid.NAMESPACE_URL, base_path).hex}"
+
+
 def daily_emissions(spark: SparkSession, base_path: str, target: str | None = None,
                     coefficients: str | None = None) -> DataFrame:
     """The daily job: forecast weather to the published export.
@@ -96,14 +107,22 @@ def daily_emissions(spark: SparkSession, base_path: str, target: str | None = No
     Each run adds a version to `target`, by default a folder of the shared one that belongs to `base_path`.
     `coefficients` names published coefficient tables; without them they are refreshed first.
     """
-    if coefficients is None:
-        coefficients = f"{new_run_folder(spark, 'coefficients')}/tables"
-        publish_coefficients(model(spark, base_path), coefficients).collect()
-    if target is None:
-        target = f"{shared_folder(spark)}/daycarbon/daily_emissions/{uuid.uuid5(uuid.NAMESPACE_URL, base_path).hex}"
+    coefficients = coefficients or _new_coefficients(spark, base_path)
+    target = target or _own_target(spark, base_path, "daily_emissions")
     return run_daily_emissions(Tables(spark, base_path), coefficients, target)["export"]
 
 
+def publish_recent_emissions(spark: SparkSession, base_path: str, target: str | None = None,
+                             coefficients: str | None = None) -> DataFrame:
+    """Publish one series of daily emissions: six months of observed weather and three days of forecast.
+
+    `target` and `coefficients` are those of `daily_emissions`.
+    """
+    coefficients = coefficients or _new_coefficients(spark, base_path)
+    target = target or _own_target(spark, base_path, "recent_emissions")
+    return publish_recent(Tables(spark, base_path), coefficients, target, config.DEFAULT_DATES.as_of)
+
+
 def backcast_emissions(spark: SparkSession, base_path: str) -> DataFrame:
     """Historical back-cast of daily consumption and emissions on all areas; both are written."""
     m = model(spark, base_path)

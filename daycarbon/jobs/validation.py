@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from copy import copy
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daycarbon import config
-from daycarbon.jobs._common import model
+from daycarbon.functions import in_departments
+from daycarbon.jobs._common import model, stored
 from daycarbon.operators import validation as V
-from daycarbon.operators.demand import regional_curve
-from daycarbon.operators.emissions import count_factors
+from daycarbon.operators import weather as W
+from daycarbon.operators.demand import estimate_demand_by_weekday, hot_water_reference, regional_curve
+from daycarbon.operators.emissions import (count_factors, department_changes, department_uses, emission_keys,
+                                           label_emissions)
+from daycarbon.plans.coefficients import summed_inventory
+from daycarbon.plans.model import Model
+from daycarbon.session import new_run_folder
 from daycarbon.sources.tables import Tables
 
 
@@ -43,6 +51,60 @@ def forecast_accuracy(spark: SparkSession, base_path: str) -> DataFrame:
                                regional_curve(m.t.demand_curves))
 
 
+def demand_backtest(spark: SparkSession, base_path: str) -> DataFrame:
+    """Weekday demand curves under observed weather against metered load, per zone and month."""
+    m = model(spark, base_path)
+    metered = stored(V.metered_days(m.hourly_load), "metered_days")
+    first, last = metered.agg(F.min(F.year("date")), F.max(F.year("date"))).first()
+    if first is None:
+        first = last = m.latest
+    # Only the metered years of the long weather history are read.
+    weather = W.daily_observed_weather(W.readings_between(m.t.station_readings, first, last))
+    demand = estimate_demand_by_weekday(weather, m.all_sector_shares, m.t.demand_curves)
+    return V.demand_backtest(metered, demand, m.all_sector_shares, m.t.zone_membership)
+
+
+def export_coverage(spark: SparkSession, base_path: str) -> DataFrame:
+    """Areas missing from the daily export and why, and the energy use that the export leaves out."""
+    m = model(spark, base_path)
+    t = m.t
+    m.reading_sums = stored(m.reading_sums, "reading_sums")
+    m.forecast_daily = stored(m.forecast_daily, "forecast_daily")
+    days = stored(m.decomposed.groupBy("area_id").agg(F.count_distinct("date").alias("n_days")), "modelled_days")
+    keys = stored(emission_keys(days, m.allocation_profile, m.residential_factors), "emission_keys")
+    exported = label_emissions(keys, m.area_versions, t.usage_labels, t.energy_labels, t.pollutant_labels)
+    steps = {
+        "weather": m.forecast_daily,
+        "share": m.consumption_shares,
+        "history": m.estimated_base_load.join(m.mean_temperature_shared, "area_id", "left_semi"),
+        "hot water": hot_water_reference(m.fixed_daily),
+        "usage": days.join(m.allocation_profile, "area_id", "left_semi"),
+        "factor": keys,
+    }
+    areas = t.municipalities.select("area_id").unionByName(t.inventory.select("area_id")) \
+        .unionByName(t.forecast_readings.select("area_id")).filter(in_departments("area_id")).distinct()
+    return V.export_coverage(areas, days, steps, m.fixed_daily, exported)
+
+
+def inventory_update_impact(spark: SparkSession, base_path: str) -> DataFrame:
+    """What the newest inventory year changes in the daily emissions, per department, pollutant, usage and energy.
+
+    The model runs with and without that year. Both runs start from the same yearly sums of the inventory and
+    the same daily weather, so the large inputs are read once.
+    """
+    now = model(spark, base_path)
+    raw = now.t.inventory
+    now.t.inventory, now.latest = summed_inventory(now.t, new_run_folder(spark, "inventory_sums"))
+    then = Model(copy(now.t))
+    then.t.inventory = now.t.inventory.filter(F.col("year") < now.latest)
+    earlier = raw.filter(F.col("year") < now.latest).agg(F.max("year")).first()[0]
+    then.latest = now.latest - 1 if earlier is None else earlier
+    now.reading_sums = then.reading_sums = stored(now.reading_sums, "reading_sums")
+    now.forecast_daily = then.forecast_daily = stored(now.forecast_daily, "forecast_daily")
+    before, after = (department_uses(m.decomposed, m.allocation_profile, m.residential_factors) for m in (then, now))
+    return department_changes(before, after)
+
+
 def compare_day(spark: SparkSession, base_path: str) -> DataFrame:
     """One model day against the day's share of the yearly inventory."""
     m = model(spark, base_path)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daycarbon import config
-from daycarbon.functions import department
+from daycarbon.functions import department, safe_ratio
 from daycarbon.operators.demand import consumption_expression
 
 EMISSION_COLUMNS = ["date", "area_id", "base_mwh", "temperature", "pollutant_id", "usage_id",
@@ -37,19 +37,53 @@ def compute_emissions(consumption: DataFrame, factors: DataFrame,
 
 
 def emissions_from_profile(decomposed: DataFrame, profile: DataFrame, factors: DataFrame,
-                           pollutants: Sequence[int] | None = config.REPORTED_POLLUTANTS) -> DataFrame:
+                           pollutants: Sequence[int] | None = config.REPORTED_POLLUTANTS,
+                           keep: Sequence[str] = ()) -> DataFrame:
     """Daily emissions straight from the decomposition, fanning out last.
 
     The allocation profile is joined to the factors per area first (a table that grows with
     areas, not days); one join on area then emits the final rows. Equal to compute_emissions over
-    allocate_consumption, without shuffling the consumption rows a second time.
+    allocate_consumption, without shuffling the consumption rows a second time. `keep` names further
+    columns of the area-days to carry along.
     """
     f = reported_factors(factors, pollutants).select("area_id", "usage_id", "energy_id", "pollutant_id", "factor")
     coefficients = profile.join(f, ["area_id", "usage_id", "energy_id"])
     return (decomposed.join(coefficients, "area_id")
             .withColumn("consumption_mwh", consumption_expression())
             .withColumn("emission_kg", F.col("consumption_mwh") * F.col("factor"))
-            .select(*EMISSION_COLUMNS))
+            .select(*EMISSION_COLUMNS, *keep))
+
+
+def department_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Two results of `department_uses` side by side, with their ratio (NULL at zero)."""
+    keys = ["department", "pollutant_id", "usage_id", "energy_id"]
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select(*keys, F.col("emission_kg").alias(f"{name}_kg"), F.col("n_areas").alias(f"{name}_areas"))
+
+    none = F.lit(0).cast("bigint")
+    return (side(before, "before").join(side(after, "after"), keys, "full")
+            .select(*keys, "before_kg", "after_kg", safe_ratio("after_kg", "before_kg").alias("ratio"),
+                    F.coalesce("before_areas", none).alias("before_areas"),
+                    F.coalesce("after_areas", none).alias("after_areas")))
+
+
+def department_uses(decomposed: DataFrame, profile: DataFrame, factors: DataFrame,
+                    pollutants: Sequence[int] | None = config.REPORTED_POLLUTANTS) -> DataFrame:
+    """Emissions of all days, and areas that have any, per department, pollutant, usage and energy.
+
+    Consumption is linear in the parts of the demand, so these are summed over the days first and only
+    one row per area fans out to usages and pollutants.
+    """
+    parts = ["heating_mwh", "hot_water_mwh", "cooling_mwh"]
+    areas = decomposed.groupBy("area_id").agg(*(F.sum(p).alias(p) for p in parts), F.count(F.lit(1)).alias("n_days"))
+    uses = (areas.join(profile, "area_id").withColumn("daily_mwh", F.col("daily_mwh") * F.col("n_days"))
+            .withColumn("consumption_mwh", consumption_expression()))
+    f = reported_factors(factors, pollutants).select("area_id", "usage_id", "energy_id", "pollutant_id", "factor")
+    return (uses.join(f, ["area_id", "usage_id", "energy_id"])
+            .groupBy(department("area_id").alias("department"), "pollutant_id", "usage_id", "energy_id")
+            .agg(F.sum(F.col("consumption_mwh") * F.col("factor")).alias("emission_kg"),
+                 F.count_distinct("area_id").alias("n_areas")))
 
 
 def emission_keys(areas: DataFrame, profile: DataFrame, factors: DataFrame,
@@ -76,7 +110,7 @@ def count_factors(used: DataFrame, factors: DataFrame,
 
 def export_emissions(emissions: DataFrame, area_versions: DataFrame, usage_labels: DataFrame,
                      energy_labels: DataFrame, pollutant_labels: DataFrame,
-                     other_usages: Sequence[int] = config.OTHER_USAGES) -> DataFrame:
+                     other_usages: Sequence[int] = config.OTHER_USAGES, keep: Sequence[str] = ()) -> DataFrame:
     """Labelled emissions for publication: names, department and grouping, distinct rows.
 
     Usages 34, 35 and 3 are shown as 'Autre' and usage 1 as 'Eau chaude'; ids stay, so rows are
@@ -86,12 +120,12 @@ def export_emissions(emissions: DataFrame, area_versions: DataFrame, usage_label
     before the join. The result equals a distinct over the whole export.
     """
     cols = ["date", "area_id", "temperature", "pollutant_id", "usage_id", "energy_id",
-            "consumption_mwh", "emission_kg"]
+            "consumption_mwh", "emission_kg", *keep]
     projected = emissions.select(*cols)
     is_cooling = F.col("usage_id") == config.USAGE_COOLING
     rows = projected.filter(~is_cooling).unionByName(projected.filter(is_cooling).distinct())
     return label_emissions(rows, area_versions, usage_labels, energy_labels, pollutant_labels,
-                           other_usages).select(*EXPORT_COLUMNS)
+                           other_usages).select(*EXPORT_COLUMNS, *keep)
 
 
 def label_emissions(rows: DataFrame, area_versions: DataFrame, usage_labels: DataFrame, energy_labels: DataFrame,

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daycarbon import config
-from daycarbon.functions import department, safe_ratio
+from daycarbon.functions import department, safe_ratio, zone_from_label
 from daycarbon.operators.inventory import distinct_members, energy_rows, in_scope
 from daycarbon.operators.weather import forecast_sums
 
@@ -137,6 +137,62 @@ def forecast_accuracy(forecast: DataFrame, observed_daily: DataFrame, shares: Da
             .withColumn("demand_bias", safe_ratio("s", "o")).drop("s", "o"))
 
 
+def metered_days(hourly: DataFrame) -> DataFrame:
+    """Metered energy per zone and day: 24 times the mean hour, so that hours without readings don't lower it."""
+    return (hourly.groupBy("zone_name", F.to_date("hour").alias("date"))
+            .agg((F.lit(24.0) * F.avg("energy_mwh")).alias("metered_mwh"))
+            .withColumn("zone_id", zone_from_label("zone_name").cast("bigint")))
+
+
+def demand_backtest(metered: DataFrame, demand: DataFrame, shares: DataFrame, zone_membership: DataFrame) -> DataFrame:
+    """Demand estimated from observed weather against metered load, per zone and month.
+
+    `demand` has the temperature, share and estimated demand per area and day. Member areas without a
+    temperature on a day are made up for by the others, in proportion to their shares.
+    """
+    members = distinct_members(zone_membership).join(
+        shares.filter(F.col("share").isNotNull()).select("area_id", F.col("share").alias("own")), "area_id")
+    whole = members.groupBy("zone_id").agg(F.sum("own").alias("whole"))
+    estimated = (demand.filter(F.col("temperature").isNotNull()).join(members, "area_id").groupBy("zone_id", "date")
+                 .agg(F.sum("demand_mwh").alias("d"), F.sum("share").alias("s")).join(whole, "zone_id")
+                 .select("zone_id", "date", (F.col("whole") * safe_ratio("d", "s")).alias("estimated_mwh")))
+    days = metered.join(estimated, ["zone_id", "date"]).dropna(subset=["metered_mwh", "estimated_mwh"])
+    return (days.groupBy("zone_name", "zone_id", F.trunc("date", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("n_days"), F.sum("metered_mwh").alias("metered"),
+                 F.sum("estimated_mwh").alias("estimated"),
+                 F.avg(F.abs(F.col("estimated_mwh") - F.col("metered_mwh"))).alias("mae_mwh"))
+            .select("zone_name", "zone_id", "month", "n_days", F.col("metered").alias("metered_mwh"),
+                    F.col("estimated").alias("estimated_mwh"), safe_ratio("estimated", "metered").alias("ratio"),
+                    "mae_mwh"))
+
+
+def export_coverage(areas: DataFrame, days: DataFrame, steps: dict[str, DataFrame], fixed: DataFrame,
+                    exported: DataFrame) -> DataFrame:
+    """Which areas the export leaves out, at which step, and how much of each area's energy use it lacks.
+
+    `days` has the modelled days per area, `steps` the areas that each step of the model has rows for, in their
+    order, and `exported` the areas, usages and energies of the export. An area that passes all steps and still
+    isn't exported lacks a label. All of these grow with the areas, not with the days.
+    """
+    passed = None
+    for name, frame in steps.items():
+        part = frame.select("area_id", F.lit(name).alias("step"))
+        passed = part if passed is None else passed.unionByName(part)
+    passed = passed.groupBy("area_id").agg(F.collect_set("step").alias("passed"))
+    uses = exported.select("area_id", "usage_id", "energy_id").distinct().withColumn("shown", F.lit(True))
+    energy = (fixed.join(uses, ["area_id", "usage_id", "energy_id"], "left").groupBy("area_id")
+              .agg(F.sum("daily_mwh").alias("daily_mwh"),
+                   F.sum(F.when(F.col("shown").isNull(), F.col("daily_mwh"))).alias("missing_mwh")))
+    missing = F.coalesce(*(F.when(~F.coalesce(F.array_contains("passed", name), F.lit(False)), F.lit(name))
+                           for name in steps), F.lit("label"))
+    n_days = F.coalesce("n_days", F.lit(0).cast("bigint"))
+    return (areas.join(days.join(uses, "area_id", "left_semi"), "area_id", "left").join(passed, "area_id", "left")
+            .join(energy, "area_id", "left")
+            .select("area_id", n_days.alias("n_days"), F.when(n_days == 0, missing).alias("reason"),
+                    F.coalesce("daily_mwh", F.lit(0.0)).alias("daily_mwh"),
+                    F.coalesce("missing_mwh", F.lit(0.0)).alias("missing_mwh")))
+
+
 def compare_day(consumption: DataFrame, carved: DataFrame, day: date, year: int,
                 days_in_year: int = 365) -> DataFrame:
     """One model day against the inventory year / 365, per area, usage and energy; left join."""

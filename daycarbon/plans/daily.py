@@ -10,6 +10,7 @@ see once the last one is written; a failed run leaves the previous version reada
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -42,16 +43,21 @@ def allocation_profile(c: Coefficients, tables: Tables) -> DataFrame:
     return D.allocation_profile(c["usage_ratios"], c["fixed_daily_consumption"], tables.usage_labels)
 
 
-def label(rows: DataFrame, tables: Tables, how=E.label_emissions) -> DataFrame:
+def label(rows: DataFrame, tables: Tables, how=E.label_emissions, **options) -> DataFrame:
     return how(rows, W.latest_area_version(tables.municipalities), tables.usage_labels, tables.energy_labels,
-               tables.pollutant_labels)
+               tables.pollutant_labels, **options)
 
 
-def export_of_weather(weather: DataFrame, c: Coefficients, tables: Tables) -> DataFrame:
-    """The labelled export rows of daily weather, without storing the steps between."""
-    demand = D.estimate_demand(weather, c["consumption_shares"], tables.demand_curves)
-    emissions = E.emissions_from_profile(decompose(demand, c), allocation_profile(c, tables), c["residential_factors"])
-    return label(emissions, tables, E.export_emissions)
+def export_of_weather(weather: DataFrame, c: Coefficients, tables: Tables, keep: Sequence[str] = ()) -> DataFrame:
+    """The labelled export rows of daily weather, without storing the steps between.
+
+    `keep` names further columns of the weather that the rows shall carry.
+    """
+    days = decompose(D.estimate_demand(weather, c["consumption_shares"], tables.demand_curves), c)
+    if keep:
+        days = days.join(weather.select("area_id", "date", *keep), ["area_id", "date"])
+    emissions = E.emissions_from_profile(days, allocation_profile(c, tables), c["residential_factors"], keep=keep)
+    return label(emissions, tables, E.export_emissions, keep=keep)
 
 
 def check_keys(areas: DataFrame, profile: DataFrame, factors: DataFrame, tables: Tables) -> tuple[DataFrame, DataFrame]:

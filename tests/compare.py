@@ -15,10 +15,13 @@ TABLES = ["sector_labels", "usage_labels", "energy_labels", "pollutant_labels",
 SQL_DIR = Path(__file__).resolve().parents[1] / "daycarbon" / "jobs" / "sql"
 
 
-def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
+def duckdb_result(folder: str, sql: str, **changed: str) -> pd.DataFrame:
+    """Result of `sql` over the tables of a folder; `changed` maps a table to SQL that takes its place."""
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+        con.execute(f"CREATE VIEW raw_{t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS {changed.get(t, f'SELECT * FROM raw_{t}')}")
     return con.execute(sql).df()
 
 
