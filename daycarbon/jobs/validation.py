@@ -70,6 +70,7 @@ def export_coverage(spark: SparkSession, base_path: str) -> DataFrame:
     t = m.t
     m.reading_sums = stored(m.reading_sums, "reading_sums")
     m.forecast_daily = stored(m.forecast_daily, "forecast_daily")
+    _store_coefficients(m)
     days = stored(m.decomposed.groupBy("area_id").agg(F.count_distinct("date").alias("n_days")), "modelled_days")
     keys = stored(emission_keys(days, m.allocation_profile, m.residential_factors), "emission_keys")
     exported = label_emissions(keys, m.area_versions, t.usage_labels, t.energy_labels, t.pollutant_labels)
@@ -101,10 +102,21 @@ def inventory_update_impact(spark: SparkSession, base_path: str) -> DataFrame:
     then.latest = now.latest - 1 if earlier is None else earlier
     now.reading_sums = then.reading_sums = stored(now.reading_sums, "reading_sums")
     now.forecast_daily = then.forecast_daily = stored(now.forecast_daily, "forecast_daily")
-    before, after = (department_uses(m.decomposed, m.allocation_profile, m.residential_factors) for m in (then, now))
+    before, after = (stored(_department_uses(m), "department_uses") for m in (then, now))
     return department_changes(before, after)
 
 
+def _department_uses(m: Model) -> DataFrame:
+    _store_coefficients(m)
+    return department_uses(m.decomposed, m.allocation_profile, m.residential_factors)
+
+
+def _store_coefficients(m: Model) -> None:
+    """Write the small tables that the model uses many times, which keeps its plans short."""
+    m.fixed_daily = stored(m.fixed_daily, "fixed_daily")
+    m.consumption_shares = stored(m.consumption_shares, "consumption_shares")
+
+
 def compare_day(spark: SparkSession, base_path: str) -> DataFrame:
     """One model day against the day's share of the yearly inventory."""
     m = model(spark, base_path)
