@@ -81,9 +81,8 @@ ZONE_LABEL_PATTERNS: tuple[tuple[str, int], ...] = (
 SLOTS_PER_DAY = 96
 
 # Rebalancing margins (electric, non-electric) of the method-1 variants.
-MARGINS_ZONE_METERED = (0.1, 0.1)
-MARGINS_ZONE_HISTORY = (0.01, 0.1)
-MARGINS_ZONE_ESTIMATED = (0.01, 0.1)
+MARGINS_ZONE = {"metered": (0.1, 0.1), "history": (0.01, 0.1), "estimated": (0.01, 0.1)}
+MARGINS_ZONE_METERED = MARGINS_ZONE["metered"]
 MARGINS_AREA_ESTIMATED = (0.01, 0.01)
 
 # Demand curve names in the curve table.

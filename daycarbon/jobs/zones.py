@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daycarbon.jobs._common import model
+from daycarbon.jobs._common import model, stored
 from daycarbon.session import new_run_folder
 
 ZONE_EMISSION_COLUMNS = ["date", "zone_id", "pollutant_id", "usage_id", "energy_id",
@@ -66,3 +66,13 @@ def seasonal_zone_emissions(spark: SparkSession, base_path: str) -> DataFrame:
     return model(spark, base_path).seasonal_zone_emissions
 
 
+def zone_export_emissions(spark: SparkSession, base_path: str) -> DataFrame:
+    """Labelled daily emissions per zone by all variants of method 1, to publish beside the area export.
+
+    The variants share the daily load, the weather and the zone coefficients, which are written once.
+    """
+    m = model(spark, base_path)
+    for table in ("forecast_daily", "zone_observed_weather", "daily_load", "zone_baselines", "zone_mix_ratios",
+                  "zone_emission_factors"):
+        setattr(m, table, stored(getattr(m, table), table))
+    return m.zone_export

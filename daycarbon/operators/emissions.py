@@ -16,6 +16,7 @@ EMISSION_COLUMNS = ["date", "area_id", "base_mwh", "temperature", "pollutant_id"
 EXPORT_COLUMNS = ["date", "area_id", "area_name", "group_code", "group_name", "department",
                   "temperature", "pollutant_id", "pollutant_name", "usage_id", "usage_name",
                   "energy_id", "energy_name", "consumption_mwh", "emission_kg"]
+ZONE_EXPORT_COLUMNS = ["variant", "date", "zone_id", "zone_name", *EXPORT_COLUMNS[EXPORT_COLUMNS.index("temperature"):]]
 
 
 def reported_factors(factors: DataFrame,
@@ -128,18 +129,38 @@ def export_emissions(emissions: DataFrame, area_versions: DataFrame, usage_label
                            other_usages).select(*EXPORT_COLUMNS, *keep)
 
 
+def export_zone_emissions(emissions: DataFrame, zone_labels: DataFrame, usage_labels: DataFrame,
+                          energy_labels: DataFrame, pollutant_labels: DataFrame) -> DataFrame:
+    """Labelled zone emissions for publication; rows with an unknown code are dropped.
+
+    A zone is named by the load feed: by the first of its labels in code point order, NULL if it has none.
+    """
+    names = (zone_labels.filter(F.col("zone_id").isNotNull())
+             .groupBy("zone_id").agg(F.min("zone_label").alias("zone_name")))
+    return (label_codes(emissions.join(names, "zone_id", "left"), usage_labels, energy_labels, pollutant_labels,
+                        usage_join="inner").select(*ZONE_EXPORT_COLUMNS))
+
+
 def label_emissions(rows: DataFrame, area_versions: DataFrame, usage_labels: DataFrame, energy_labels: DataFrame,
                     pollutant_labels: DataFrame, other_usages: Sequence[int] = config.OTHER_USAGES) -> DataFrame:
     """`rows` with the names of their area, pollutant, usage and energy as the export shows them."""
     versions = area_versions.select("area_id", "area_name", "group_code", "group_name").distinct()
+    return (label_codes(rows.join(versions, "area_id"), usage_labels, energy_labels, pollutant_labels, other_usages)
+            .withColumn("department", department("area_id")))
+
+
+def label_codes(rows: DataFrame, usage_labels: DataFrame, energy_labels: DataFrame, pollutant_labels: DataFrame,
+                other_usages: Sequence[int] = config.OTHER_USAGES, usage_join: str = "left") -> DataFrame:
+    """`rows` with the published names of their pollutant, energy and usage.
+
+    Rows with an unknown pollutant or energy are dropped, those with an unknown usage by an inner `usage_join`.
+    """
     usage_name = (F.when(F.col("usage_id").isin(list(other_usages)), F.lit(config.OTHER_USAGE_LABEL))
                   .when(F.col("usage_id") == config.USAGE_HOT_WATER, F.lit(config.HOT_WATER_LABEL))
                   .otherwise(F.col("usage_name")))
-    return (rows.join(versions, "area_id")
-            .join(pollutant_labels.dropDuplicates(["pollutant_id"]), "pollutant_id")
+    return (rows.join(pollutant_labels.dropDuplicates(["pollutant_id"]), "pollutant_id")
             .join(energy_labels.dropDuplicates(["energy_id"]), "energy_id")
-            .join(usage_labels.dropDuplicates(["usage_id"]), "usage_id", "left")
-            .withColumn("department", department("area_id"))
+            .join(usage_labels.dropDuplicates(["usage_id"]), "usage_id", usage_join)
             .withColumn("usage_name", usage_name))
 
 

@@ -10,6 +10,8 @@ window or shuffle runs over the (days x usages) fan-out.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,13 +83,14 @@ def rebalance_ratios(ratios: DataFrame, weather: DataFrame, baselines: DataFrame
 def rebalanced_emissions(ratios: DataFrame, weather: DataFrame, baselines: DataFrame,
                          daily_energy: DataFrame, factors: DataFrame, key: str,
                          margins: tuple[float, float],
-                         pollutants=config.REPORTED_POLLUTANTS) -> DataFrame:
+                         pollutants=config.REPORTED_POLLUTANTS, keep: Sequence[str] = ()) -> DataFrame:
     """Daily energy x rebalanced ratio x factor per (date, key, pollutant, usage, energy).
 
     Ratios are joined to the factors per key first and the day-level work is reduced to the
     class-day scales and the day's energy; one join on (key, electric or not) then emits the
     final rows, so the (days x usages x pollutants) fan-out is produced last and never shuffled.
-    Equal to apply_ratios over rebalance_ratios joined to the factors.
+    Equal to apply_ratios over rebalance_ratios joined to the factors. `keep` may name the day's
+    `temperature` to carry it along.
     """
     f = factors.select(key, "usage_id", "energy_id", "pollutant_id", "factor")
     if pollutants is not None:
@@ -101,7 +104,7 @@ def rebalanced_emissions(ratios: DataFrame, weather: DataFrame, baselines: DataF
             .withColumn("consumption_mwh", consumption)
             .withColumn("emission_kg", F.col("consumption_mwh") * F.col("factor"))
             .select("date", key, "pollutant_id", "usage_id", "energy_id", "consumption_mwh", "factor",
-                    "emission_kg"))
+                    "emission_kg", *keep))
 
 
 def apply_ratios(rebalanced: DataFrame, daily_energy: DataFrame, key: str = "zone_id") -> DataFrame:

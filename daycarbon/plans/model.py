@@ -6,7 +6,8 @@ reuses the same sub-plans (and Spark reuses their exchanges) instead of recomput
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Sequence
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -304,27 +305,39 @@ class Model:
                 .select("date", "zone_id", "pollutant_id", "usage_id", "energy_id",
                         "consumption_mwh", "factor", "emission_kg"))
 
-    def zone_rebalanced_emissions(self, weather: DataFrame, energy: DataFrame,
-                                  margins: tuple[float, float]) -> DataFrame:
+    def zone_variant(self, variant: str, keep: Sequence[str] = ()) -> DataFrame:
+        """Zone emissions of one variant: metered load under forecast weather ('metered') or under observed
+        weather ('history'), or load estimated per weekday ('estimated')."""
+        if variant == "estimated":
+            weather = W.with_degree_days(self.zone_demand.select("zone_id", "date", "temperature"))
+            energy = self.zone_demand.select("date", "zone_id", F.col("demand_mwh").alias("energy_mwh"))
+        else:
+            weather = self.zone_forecast_weather if variant == "metered" else self.zone_observed_weather
+            energy = self.daily_load
         ratios = self.zone_mix_ratios.select("zone_id", "usage_id", "energy_id", "ratio")
-        return R.rebalanced_emissions(ratios, weather, self.zone_baselines, energy,
-                                      self.zone_emission_factors, "zone_id", margins)
+        return R.rebalanced_emissions(ratios, weather, self.zone_baselines, energy, self.zone_emission_factors,
+                                      "zone_id", config.MARGINS_ZONE[variant], keep=keep)
 
     @cached_property
     def zone_emissions_metered(self) -> DataFrame:
-        return self.zone_rebalanced_emissions(self.zone_forecast_weather, self.daily_load,
-                                              config.MARGINS_ZONE_METERED)
+        return self.zone_variant("metered")
 
     @cached_property
     def zone_emissions_history(self) -> DataFrame:
-        return self.zone_rebalanced_emissions(self.zone_observed_weather, self.daily_load,
-                                              config.MARGINS_ZONE_HISTORY)
+        return self.zone_variant("history")
 
     @cached_property
     def zone_emissions_estimated(self) -> DataFrame:
-        weather = W.with_degree_days(self.zone_demand.select("zone_id", "date", "temperature"))
-        energy = self.zone_demand.select("date", "zone_id", F.col("demand_mwh").alias("energy_mwh"))
-        return self.zone_rebalanced_emissions(weather, energy, config.MARGINS_ZONE_ESTIMATED)
+        return self.zone_variant("estimated")
+
+    @cached_property
+    def zone_export(self) -> DataFrame:
+        """Labelled emissions of all zone variants; a day may occur in several of them."""
+        t = self.t
+        variants = [self.zone_variant(name, keep=["temperature"]).withColumn("variant", F.lit(name))
+                    for name in config.MARGINS_ZONE]
+        return E.export_zone_emissions(reduce(DataFrame.unionByName, variants), L.zone_labels(t.load_records),
+                                       t.usage_labels, t.energy_labels, t.pollutant_labels)
 
     @cached_property
     def split_metered_load(self) -> DataFrame:
