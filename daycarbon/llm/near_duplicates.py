@@ -32,6 +32,8 @@ from daycarbon.llm.tables import read, stored
 from daycarbon.llm.words import Words, mix, shingles, slices
 
 SHINGLE_WORDS = 5
+#: The lowest similarity in % that keys and sketches are laid out for. Below it they would miss links.
+LOWEST_PERCENT = 80
 CHUNKS = 7
 CHUNK_SYMBOLS = 6
 SYMBOL_BITS = 16
@@ -170,8 +172,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc
     repeat an id apart), `n_shingles`, `component_id`, the smallest id of the group, and `component`, which
     names the group itself: ids may be NULL or stand for several texts. Texts that are NULL, empty or without
     words have 0 shingles, no `component`, and are a group of their own. Other columns of `docs` are not read,
-    so their names do not matter.
+    so their names do not matter. A `percent` under `LOWEST_PERCENT` is refused.
     """
+    if percent < LOWEST_PERCENT:
+        raise ValueError(f"near duplicates can be found from {LOWEST_PERCENT} % similarity on, not {percent} %")
     source = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"),
                          F.col(text_col).alias("text"))
     kind = source.schema["id"].dataType.simpleString()

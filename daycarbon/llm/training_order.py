@@ -12,13 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daycarbon.llm.permutation import permuted
-from daycarbon.llm.tables import file_per_task, read, stored
+from daycarbon.llm.tables import file_per_task, file_system, read, stored
 from daycarbon.llm.tokens import binary_rows, slices, tokenizer, vocabulary
 from daycarbon.session import new_run_folder
 
@@ -94,7 +93,7 @@ def write_shards(sequences: DataFrame, folder: str) -> DataFrame:
     name, so lost executors leave no partial shard.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = fs.FileSystem.from_uri(folder)
+        system, base = file_system(folder)
         system.create_dir(base, recursive=True)
         done, shard, out, draft, count = [], None, None, "", 0
 
@@ -123,7 +122,7 @@ def write_shards(sequences: DataFrame, folder: str) -> DataFrame:
 
 def read_sequences(path: str, length: int = SEQUENCE, position: int = 0) -> Iterator[bytes]:
     """Sequences of a shard from `position` on."""
-    system, place = fs.FileSystem.from_uri(path)
+    system, place = file_system(path)
     stride = length * ID_BYTES
     with system.open_input_file(place) as file:
         file.seek(position * stride)

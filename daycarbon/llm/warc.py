@@ -14,11 +14,10 @@ from collections.abc import Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daycarbon.llm.tables import file_per_task, read, stored
+from daycarbon.llm.tables import file_per_task, file_system, read, stored
 from daycarbon.session import new_run_folder
 
 #: A new archive begins once one has this many bytes, which bounds what a reading task has to redo.
@@ -111,7 +110,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     first = source.groupBy("payload").agg(F.min("page_id").alias("first_id"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = fs.FileSystem.from_uri(folder)
+        system, base = file_system(folder)
         system.create_dir(base, recursive=True)
         paths, out = [], None
         for batch in batches:
@@ -140,7 +139,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
     def parse_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch.column("path").to_pylist():
-                system, place = fs.FileSystem.from_uri(path)
+                system, place = file_system(path)
                 with system.open_input_stream(place, compression=None) as stream:
                     rows, size = [], 0
                     for member in members(stream):

@@ -16,17 +16,24 @@ from daycarbon.llm.tokens import vocabulary
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def test_near_duplicates_equal_comparing_all_pairs(spark, documents):
-    rows = documents.select("doc_id", "text").collect()
-    lower = [re.sub("[A-Z]", lambda m: m[0].lower(), r["text"] or "") for r in rows]
+def _plain_groups(texts, percent):
+    """Shingle sets of the texts and for each text the first one that links lead to, by comparing all pairs."""
+    lower = [re.sub("[A-Z]", lambda m: m[0].lower(), t or "") for t in texts]
     sets = [{tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
             for w in (re.findall(WORD, t) for t in lower)]
-    group = list(range(len(rows)))
-    for _ in rows:
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets):
-                if a and b and 100 * len(a & b) >= 85 * len(a | b):
-                    group[i] = group[j] = min(group[i], group[j])
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i])
+             if a and b and 100 * len(a & b) >= percent * len(a | b)]
+    group, before = list(range(len(sets))), None
+    while group != before:
+        before = list(group)
+        for i, j in links:
+            group[i] = group[j] = min(group[i], group[j])
+    return sets, group
+
+
+def test_near_duplicates_equal_comparing_all_pairs(spark, documents):
+    rows = documents.select("doc_id", "text").collect()
+    sets, group = _plain_groups([r["text"] for r in rows], 85)
     ids = [r["doc_id"] for r in rows]
     first = {g: min((i for i, h in zip(ids, group) if h == g and i is not None), default=None) for g in group}
     want = Counter((i, len(s), first[g]) for i, s, g in zip(ids, sets, group))
@@ -35,6 +42,28 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, documents):
     kept = near_duplicates.drop_near_duplicates(documents, 85)
     assert kept.columns == documents.columns
     assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["0", "3", "4", "5", "6", "7", "8", "9", "None"]
+    with pytest.raises(ValueError, match="80 %"):
+        near_duplicates.near_duplicate_groups(documents, 70)
+
+
+def test_groups_that_share_a_long_passage(spark, monkeypatch):
+    """Texts of all groups meet under the passage's keys, mostly without the partner that is near enough."""
+    confirmed = []
+    original = near_duplicates._confirmed
+    monkeypatch.setattr(near_duplicates, "_confirmed", lambda *a: confirmed.append(original(*a)) or confirmed[-1])
+    random = np.random.default_rng(3)
+    passage, texts = [f"common{i}" for i in range(200)], []
+    for g in range(150):
+        for changes in (1, 2):
+            words = passage + [f"own{g}x{i}" for i in range(28)]
+            for place in random.integers(5, 220, changes):
+                words[place] = "changed"
+            texts.append(" ".join(words))
+    _, group = _plain_groups(texts, 85)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r["id"]: r["component_id"] for r in near_duplicates.near_duplicate_groups(rows, 85).collect()}
+    assert got == dict(enumerate(group)) and len(set(group)) > 100
+    assert confirmed[1].count() > 0
 
 
 def test_different_texts_under_one_id_or_none_stay(spark):
@@ -179,6 +208,13 @@ def test_factorization_machine_learns_a_pair_of_terms():
     assert scores[2] > 0.5 > max(scores[0], scores[1], scores[3])
 
 
+def test_shards_of_odd_and_empty_tables(spark, documents):
+    got = sharding.assign_shards(documents, ["doc_id", "text"], 5)
+    places = sorted((r["slot"], r["shard"]) for r in got.collect())
+    assert places == [(i // 5, i % 5) for i in range(12)] and got.columns == [*documents.columns, "shard", "slot"]
+    assert sharding.assign_shards(documents.limit(0), ["doc_id"], 5).count() == 0
+
+
 def test_packing_holds_each_token_once(spark, documents):
     from tokenizers import Tokenizer
 
@@ -236,6 +272,19 @@ def test_training_shards_read_back_in_order(spark, documents, tmp_path):
     assert next(training_order.read_sequences(shards[0]["path"], 64, position=17)) == rows[17]
 
 
+def test_training_tokens_equal_the_tokenizer(spark, documents):
+    """One sequence that is long enough for all documents holds them in their order."""
+    from tokenizers import Tokenizer
+
+    path = vocabulary(training_order.VOCABULARY)
+    plain = Tokenizer.from_file(path)
+    docs = documents.where("length(text) < 10000 or text is null").coalesce(1)
+    want = [i for r in docs.collect() for i in plain.encode(r["text"] or "", add_special_tokens=False).ids + [2]]
+    (row,) = training_order.training_sequences(docs, path, 1 << 14).collect()
+    assert np.frombuffer(row["tokens"], "<u2").tolist() == want + [2] * ((1 << 14) - len(want))
+    assert training_order.training_sequences(docs.limit(0), path).count() == 0
+
+
 def test_stages_accept_odd_and_empty_tables(spark, documents, labels, tmp_path):
     import corpus_pipeline
 

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from daycarbon.llm import similar_vectors, warc
+from daycarbon.llm.tables import arrow_path
 
 
 def test_similar_vectors_equal_comparing_all_pairs(spark):
@@ -71,3 +72,13 @@ def test_damaged_records_are_refused():
         warc.parse(member.replace(b"payload\r\n", b"Payload\r\n"))
     with pytest.raises(ValueError, match="ends inside"):
         list(warc.members(io.BytesIO(whole[:-9])))
+
+
+def test_digests_are_base32_sha1():
+    assert warc.digest(b"") == "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
+
+
+@pytest.mark.parametrize("path, name", [("s3a://bucket/a", "s3://bucket/a"), ("dbfs:/tmp/a", "/dbfs/tmp/a"),
+                                        ("hdfs://host/a", "hdfs://host/a"), ("/shared/a", "/shared/a")])
+def test_paths_as_arrow_names_them(path, name):
+    assert arrow_path(path) == name
