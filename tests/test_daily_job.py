@@ -80,3 +80,11 @@ def test_forecasts_in_batches_give_the_whole_export(spark, small, tmp_path):
         merge_forecasts(batches[name], root, f"batch-{name}", tables, coefficients)
     want = spark_result(demand.export_emissions(spark, tables.location))
     assert compare_frames(spark_result(read_stream_export(spark, root)), want) == []
+
+
+def test_several_tasks_write_the_export_of_a_batch(spark, small, tmp_path):
+    tables, coefficients = small
+    merge_forecasts(tables.forecast_readings, str(tmp_path), "batch", tables, coefficients)
+    written = {(p.parent.name, p.name.split("-")[1]) for p in (tmp_path / "export").glob("area_id=*/part-*")}
+    areas, tasks = ({w[i] for w in written} for i in (0, 1))
+    assert len(areas) >= 8 and len(tasks) >= len(areas) // 4
