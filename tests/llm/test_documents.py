@@ -7,11 +7,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from daycarbon.llm import (mixing, near_duplicates, packing, quality_classifier, quality_rules, sharding,
                            statistics, toxicity, training_order)
-from daycarbon.llm.tokens import vocabulary
+from daycarbon.llm.tokens import WordTokenizer, vocabulary
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -238,6 +239,32 @@ def test_packing_holds_each_token_once(spark, documents):
     assert whole <= set(want)
 
 
+def test_tokenizer_asks_for_a_word_once_whatever_punctuation_follows():
+    tokenizer = WordTokenizer(vocabulary(packing.VOCABULARY))
+    tokenizer.encode(pa.array(["river river! river? fée! fée?"]), 2)
+    assert len(tokenizer.words) == len(["river", "fée", "!", "?"])
+
+
+def test_words_tokenized_apart_equal_the_whole_text():
+    """The texts are made up: punctuation, accents, special tokens and long words in odd places."""
+    from tokenizers import Tokenizer
+
+    path = vocabulary(packing.VOCABULARY)
+    plain = Tokenizer.from_file(path)
+    texts = ["don't we're 'tis rock'n'roll's", "É. e\u0301. İ. ×. ÷, à×! ÿ? ß) ſ; K", None, "", " \n", "a" * 64 + " " + "a" * 65,
+             "a\0 a a\0\0", "x-1.5,y_2|z<w>", "я. ж! 中. é½² …", "b" * 200 + "c " + "b" * 200 + "d"]
+    for own in (texts, [*texts, "End<|endoftext|>. a<|ENDOFTEXT|>b <|startoftext|>!"]):
+        ids, starts = WordTokenizer(path).encode(pa.array(own), 2)
+        assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == \
+            [plain.encode(t or "", add_special_tokens=False).ids + [2] for t in own]
+
+
+def test_heaviest_tokens_of_documents():
+    row, token = np.array([0, 0, 0, 1, 2, 2, 2], np.int32), np.array([3, 5, 9, 2, 1, 4, 7], np.uint16)
+    first, second = packing.heaviest(row, token, np.array([1, 2, 2, 0, 0, 0, 3], np.float32), 3)
+    assert (first.tolist(), second.tolist()) == ([5, 2, 7], [9, 2, 1])
+
+
 def _subject_shares(pieces, subjects):
     """Mean share of a window's tokens that its main subject has; `doc_id` modulo `subjects` is the subject."""
     windows = defaultdict(Counter)
