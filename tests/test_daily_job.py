@@ -8,7 +8,8 @@ from compare import compare_frames, spark_result
 from daycarbon.jobs import demand
 from daycarbon.operators import emissions as E
 from daycarbon.plans import daily
-from daycarbon.plans.coefficients import refresh_coefficients, summed_inventory
+from daycarbon.operators import weather as W
+from daycarbon.plans.coefficients import read_coefficients, refresh_coefficients, summed_inventory
 from daycarbon.plans.model import Model
 from daycarbon.sources.sinks import published_versions, retired_versions
 from daycarbon.sources.tables import Tables
@@ -88,3 +89,34 @@ def test_several_tasks_write_the_export_of_a_batch(spark, small, tmp_path):
     written = {(p.parent.name, p.name.split("-")[1]) for p in (tmp_path / "export").glob("area_id=*/part-*")}
     areas, tasks = ({w[i] for w in written} for i in (0, 1))
     assert len(areas) >= 8 and len(tasks) >= len(areas) // 4
+
+
+def test_the_export_of_a_batch_comes_in_the_order_it_is_written_in(spark, small):
+    tables, coefficients = small
+    weather = W.daily_forecast_weather(tables.forecast_readings)
+    export = daily.export_of_weather(weather, read_coefficients(spark, coefficients), tables, n_tasks=2)
+    assert export.collect()
+    # The plan as it ran. The writer sorts only what isn't in the order of the partitions.
+    ran = export._jdf.queryExecution().executedPlan().executedPlan().plan()
+    assert "area_id" in ran.outputOrdering().toString()
+
+
+def test_repeated_cooling_rows_are_told_by_their_factors(spark):
+    parts = "base_mwh double, temperature double, heating_mwh double, hot_water_mwh double, cooling_mwh double"
+    days = spark.createDataFrame([(f"2024-07-0{i}", 13001, 1.0, 25.0, 0.0, 1.0, cooling)
+                                  for i, cooling in enumerate([0.0, 2.0, -3.0, None], 1)], f"date string, area_id bigint, {parts}")
+    profile = spark.createDataFrame([(13001, 21, 8, 0.5, 9.0, False), (13001, 21, 8, 1.0, None, True),
+                                     (13001, 21, 1, 0.5, 9.0, False), (13001, 2, 8, 0.5, 9.0, False)],
+                                    "area_id bigint, usage_id bigint, energy_id bigint, ratio double, daily_mwh double, added boolean")
+    factors = spark.createDataFrame([(13001, 21, 8, 38, 0.7), (13001, 21, 8, 38, 0.5), (13001, 21, 8, 38, 0.5),
+                                     (13001, 21, 8, 131, 1.0), (13001, 21, 1, 38, None), (13001, 21, 1, 38, 0.0),
+                                     (13001, 21, 1, 38, 0.3), (13001, 2, 8, 38, 0.5), (13001, 2, 8, 38, 0.5)],
+                                    "area_id bigint, usage_id bigint, energy_id bigint, pollutant_id bigint, factor double")
+    labels = [spark.createDataFrame([(i, str(i)) for i in ids], f"{name}_id bigint, {name}_name string")
+              for name, ids in (("usage", (2, 21)), ("energy", (1, 8)), ("pollutant", (38, 131)))]
+    areas = spark.createDataFrame([(13001, "A", "1", "x"), (13001, "B", "1", "x")],
+                                  "area_id bigint, area_name string, group_code string, group_name string")
+    got, want = ([str(r) for r in E.export_emissions(E.emissions_from_profile(days, profile, factors, distinct=distinct),
+                                                     areas, *labels, distinct=distinct).collect()]
+                 for distinct in (True, False))
+    assert sorted(got) == sorted(want) and len(set(got)) < len(got)
