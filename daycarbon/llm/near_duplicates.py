op5_near_duplicates: compare long signatures and count keys with less work

Symptom: grouping near duplicates took over 400 CPU seconds per input GB, half of them in the JVM.
Evidence: over 0.51 GB the join of open pairs took 36 of 112 JVM seconds. Its comparison of long signatures, written out word by word, ran about half as fast as a sum over the arrays. Counting the keys sorted all of their 10 million entries, and the long signatures took about 35 s in Python.
Fix: a pair is tested for its smallest shared key first, then its signatures are summed as arrays. Keys are counted by hashing, texts are signed in smaller runs, and long signatures use 32-bit numbers.
Effect: at 0.6 GB of input CPU 687 -> 728 s, shuffle 2.62 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 2.02 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 201 -> 169 MB; at 6 GB of input CPU 9586 -> 3973 s, shuffle 27.49 -> 26.83 GB, spill 0.00 -> 0.00 GB, read 19.00 -> 20.35 GB, longest task 501 -> 64 s, peak JVM execution memory of a task 679 -> 747 MB; with hot keys, at 0.6 GB of input CPU 13504 -> 2776 s, shuffle 2.28 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.90 GB, longest task 1649 -> 202 s, peak JVM execution memory of a task 738 -> 705 MB.

@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import reduce
 from operator import add
 
 import numpy as np
@@ -53,7 +52,8 @@ SIGNATURE = "n_shingles bigint, class bigint, sketch bigint, keys array<bigint>"
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Set size, set digest, sketch and index keys of each text."""
-    for batch in slices(batches):
+    # Runs of half a megabyte keep the arrays of each pass in the processor's cache.
+    for batch in slices(batches, limit=1 << 19):
         values, starts = shingles(Words(batch.column("text"), lower=True), SHINGLE_WORDS)
         sizes = np.diff(starts)
         full = np.flatnonzero(sizes)
@@ -84,15 +84,20 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sign_long(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """`LONG_BITS` one-bit symbols of each text, which has a word at least."""
-    seeds = np.random.default_rng(8).integers(1, 2**63, (2, LONG_BITS), dtype=np.uint64)
+    """`LONG_BITS` one-bit symbols of each text, which has a word at least.
+
+    Numbers of 32 bits tell the shingles of a text apart and take half the time of longer ones.
+    """
+    factors, shifts = np.random.default_rng(8).integers(1, 2**32, (2, LONG_BITS), dtype=np.uint32)
+    factors |= np.uint32(1)
     # Small runs keep the arrays of each of the many passes in the processor's cache.
     for batch in slices(batches, limit=1 << 17):
         values, starts = shingles(Words(batch.column("text"), lower=True), SHINGLE_WORDS)
+        values = (values >> np.uint64(32)).astype(np.uint32)
         words = np.zeros((batch.num_rows, LONG_BITS // 64), np.uint64)
         for k in range(LONG_BITS):
-            least = np.minimum.reduceat(values * (seeds[0, k] | np.uint64(1)) + seeds[1, k], starts[:-1])
-            words[:, k // 64] |= (mix(least) & np.uint64(1)) << np.uint64(k % 64)
+            least = np.minimum.reduceat(values * factors[k] + shifts[k], starts[:-1])
+            words[:, k // 64] |= (mix(least.astype(np.uint64)) & np.uint64(1)) << np.uint64(k % 64)
         yield pa.RecordBatch.from_arrays(
             [batch.column("class"), batch.column("keys"), pa.ListArray.from_arrays(
                 np.arange(len(words) + 1, dtype=np.int32) * words.shape[1], words.reshape(-1).view(np.int64))],
@@ -156,11 +161,12 @@ def _open_pairs(rows: DataFrame, percent: int) -> DataFrame:
         F.col("n_shingles").alias("to_size"), F.col("component").alias("to_component"), F.col("keys").alias("to_keys"), F.col("bits").alias("to_bits"))
     chance = (1 - percent / 100) / 2
     limit = LONG_BITS * chance + LONG_MARGIN * math.sqrt(LONG_BITS * chance * (1 - chance))
-    apart = reduce(add, (F.bit_count(F.col("bits")[k].bitwiseXOR(F.col("to_bits")[k])) for k in range(LONG_BITS // 64)))
+    # As a sum written out over all words, the generated method would be too long for Java to compile.
+    apart = F.aggregate(F.zip_with("bits", "to_bits", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), add)
     return rows.join(others, (F.col("key") == F.col("to_key")) & (F.col("component") != F.col("to_component"))
                      & ((F.col("component") == F.col("top")) | (F.col("class") < F.col("to")))
-                     & _near(percent) & (apart <= limit)
-                     & (F.col("key") == F.array_min(F.array_intersect("keys", "to_keys")))) \
+                     & _near(percent) & (F.col("key") == F.array_min(F.array_intersect("keys", "to_keys")))
+                     & (apart <= limit)) \
         .select(F.least("class", "to").alias("a"), F.greatest("class", "to").alias("b"))
 
 
@@ -185,12 +191,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc
         .agg(F.min(F.struct("n_shingles", "sketch", "text_key", "keys")).alias("one")) \
         .select("class", "one.*")
     entries = classes.select(F.explode("keys").alias("key"), "class", "sketch", "n_shingles")
-    shared = entries.groupBy("key").agg(
-        F.count("*").alias("members"), F.min(F.struct("class", "sketch", "n_shingles")).alias("first")) \
-        .where("members > 1").select("key", F.col("first.class").alias("to"),
-                                     F.col("first.sketch").alias("to_sketch"),
-                                     F.col("first.n_shingles").alias("to_size"))
-    met = stored(entries.join(shared, "key").withColumn("near", _near(percent)), "near-duplicate-keys")
+    # Most keys have one class. A plain number as minimum is found by hashing, a struct would need a sort of all entries.
+    shared = entries.groupBy("key").agg(F.count("*").alias("members"), F.min("class").alias("to")).where("members > 1")
+    hubs = classes.select(F.col("class").alias("to"), F.col("sketch").alias("to_sketch"),
+                          F.col("n_shingles").alias("to_size"))
+    met = stored(entries.join(shared.join(hubs, "to"), "key").withColumn("near", _near(percent)), "near-duplicate-keys")
 
     first = stored(met.where("near and class <> to").select(F.col("to").alias("a"), F.col("class").alias("b"))
                    .distinct(), "near-duplicate-pairs")

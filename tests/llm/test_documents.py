@@ -47,6 +47,19 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, documents):
         near_duplicates.near_duplicate_groups(documents, 70)
 
 
+def test_near_duplicate_keys_are_counted_without_a_sort(spark, documents, monkeypatch):
+    plans, original = {}, near_duplicates.stored
+
+    def stored(df, name, *more):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return original(df, name, *more)
+
+    monkeypatch.setattr(near_duplicates, "stored", stored)
+    near_duplicates.near_duplicate_groups(documents, 85)
+    plan = plans["near-duplicate-keys"]
+    assert "HashAggregate(keys=[key#" in plan and "SortAggregate(key=[key#" not in plan
+
+
 def test_groups_that_share_a_long_passage(spark, monkeypatch):
     """Texts of all groups meet under the passage's keys, mostly without the partner that is near enough."""
     confirmed = []
