backcast_emissions: read the inventory once

Symptom: one run of the back-cast read the raw inventory about fourteen times.
Evidence: over ten times the sf0.1 tables, 26.2 million inventory rows were read from a table of 1.87 million.
Fix: the inventory is reduced once to its yearly sums, which all coefficients are made of, and the allocation profile that both written tables need is stored instead of computed twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1195 -> 753 s, shuffle 0.11 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 1.46 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2820 -> 2487 s, shuffle 0.70 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 20.85 -> 8.92 GB, longest task 64 -> 72 s, peak JVM execution memory of a task 168 -> 268 MB; with hot keys, at 1 GB of input CPU 1026 -> 1085 s, shuffle 0.11 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 1.46 GB, longest task 26 -> 33 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -13,6 +13,7 @@ from daycarbon.operators import emissions as E
 from daycarbon.operators import inventory as I
 from daycarbon.operators.curve_fit import fit_piecewise_curve
 from daycarbon.plans.coefficients import refresh_coefficients as publish_coefficients
+from daycarbon.plans.coefficients import summed_inventory
 from daycarbon.plans.daily import run_daily_emissions
 from daycarbon.plans.recent import publish_recent
 from daycarbon.session import new_run_folder, shared_folder
@@ -131,9 +132,16 @@ def publish_recent_emissions(spark: SparkSession, base_path: str, target: str |
 
 
 def backcast_emissions(spark: SparkSession, base_path: str) -> DataFrame:
-    """Historical back-cast of daily consumption and emissions on all areas; both are written."""
+    """Historical back-cast of daily consumption and emissions on all areas; both are written.
+
+    The inventory is read once, to yearly sums that all its coefficients are made of. The allocation profile, which
+    both tables need, is stored too.
+    """
     m = model(spark, base_path)
     run = new_run_folder(spark, "backcast")
+    m.t.inventory, m.latest = summed_inventory(m.t, f"{run}/inventory_sums")
+    m.allocation_profile.write.mode("overwrite").parquet(f"{run}/profile")
+    m.allocation_profile = spark.read.parquet(f"{run}/profile")
     m.decomposed_clamped.write.mode("overwrite").parquet(f"{run}/decomposition")
     decomposed = spark.read.parquet(f"{run}/decomposition")
     D.allocate_consumption(decomposed, m.allocation_profile).write.mode("overwrite").parquet(f"{run}/consumption")

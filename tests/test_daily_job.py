@@ -54,17 +54,31 @@ def test_a_missing_factor_is_reported(spark):
     assert sorted(map(tuple, got)) == [(0, 38, 2), (1, 38, 0)]
 
 
-def test_the_inventory_is_read_once(spark, small, tmp_path):
-    tables, _ = small
-    read = spark.sparkContext.accumulator(0)
+def counted_inventory(tables):
+    """The same tables, and the number of inventory rows read through them so far."""
+    read = tables.spark.sparkContext.accumulator(0)
 
     def count(batches):
         for batch in batches:
             read.add(batch.num_rows)
             yield batch
 
-    counted = Tables(spark, tables.location)
+    counted = Tables(tables.spark, tables.location)
     counted.inventory = tables.inventory.mapInArrow(count, tables.inventory.schema)
+    return counted, read
+
+
+def test_the_back_cast_reads_the_inventory_once(spark, small, monkeypatch):
+    tables, _ = small
+    counted, read = counted_inventory(tables)
+    monkeypatch.setattr(demand, "model", lambda *_: Model(counted))
+    assert not demand.backcast_emissions(spark, tables.location).isEmpty()
+    assert read.value == tables.inventory.count()
+
+
+def test_the_inventory_is_read_once(spark, small, tmp_path):
+    tables, _ = small
+    counted, read = counted_inventory(tables)
     refresh_coefficients(Model(counted), str(tmp_path / "coefficients")).collect()
     assert read.value == tables.inventory.count()
     _, latest = summed_inventory(tables, str(tmp_path / "sums"))
